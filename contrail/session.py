@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", app_name: str = "contrail",
     settings = dict(RECOMMENDED_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings["spark.ui.enabled"] = "false"
+    settings["spark.ui.showConsoleProgress"] = "false"
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
