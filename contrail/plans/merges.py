@@ -181,7 +181,7 @@ INCREMENTAL_FLIGHT_LOAD_SQL = f"""
 WITH n AS ({ingest.LOAD_FLIGHTS_TABLE_SQL}),
 u AS (SELECT {', '.join(ONTIME_NAMES)}, 'ontime' AS record_origin FROM ontime
       UNION ALL SELECT {', '.join(ONTIME_NAMES)}, 'landing' FROM n)
-SELECT {', '.join(ONTIME_NAMES)}, max(record_origin) AS record_origin FROM u GROUP BY ALL
+SELECT {', '.join(ONTIME_NAMES)}, max(record_origin) AS origin FROM u GROUP BY ALL
 """
 
 
