@@ -9,6 +9,7 @@ come back to the driver, to decide whether to stop.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,34 +66,55 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_rounds: int = 500) -> DataFrame:
+             max_rounds: int = 500, checkpoint_every: int = 1) -> DataFrame:
     """Weighted PageRank: (node, rank), ranks summing to 1.
 
     ``edges`` has ``src``, ``dst`` and a positive ``weight``.  A node without
     outgoing weight spreads its rank evenly over all nodes.  Stops when the
     total absolute change of a round falls below ``tol``.
+
+    One join and one aggregate per round: every node also gets a carry edge to
+    itself (share 0), so the aggregate returns each node's previous rank and
+    flag beside its new inflow and the ranks are read once per round.  Rounds
+    are cached; every ``checkpoint_every`` rounds the ranks are checkpointed,
+    which bounds the plan and the work redone after a lost executor.
     """
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
-    shares = materialise(edges.join(out_weight, "src").select(
-        "src", "dst", (F.col("weight") / F.col("out")).alias("share")))
+    links = edges.join(out_weight, "src").select(
+        "src", "dst", (F.col("weight") / F.col("out")).alias("share"), F.lit(0).alias("carry"))
+    carries = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
+                           F.lit(0.0).alias("share"), F.lit(1).alias("carry"))
+    shares = materialise(links.unionByName(carries))
     has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     ranks = materialise(nodes.select("node").join(has_out, "node", "left").select(
         "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")))
-    for _ in range(max_rounds):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
+    dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()[0] or 0.0
+    cached = None
+    for round_no in range(1, max_rounds + 1):
         base = (1.0 - damping) / n + damping * dangling / n
-        flow = (shares.join(ranks, shares["src"] == ranks["node"])
-                .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
-        new = ranks.join(flow, ranks["node"] == flow["dst"], "left").select(
-            "node", "has_out",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("old"))
-        new = materialise(new)
-        change = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        own = F.col("carry") == 1
+        new = (shares.join(ranks, shares["src"] == ranks["node"])
+               .groupBy(F.col("dst").alias("node"))
+               .agg(F.max(F.when(own, F.col("has_out"))).alias("has_out"),
+                    (F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("share"))).alias("rank"),
+                    F.sum(F.when(own, F.col("rank"))).alias("old")))
+        if round_no % checkpoint_every == 0:
+            new = materialise(new)
+        else:
+            new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("change"),
+                        F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
+        if cached is not None:
+            cached.unpersist()
+        cached = new if round_no % checkpoint_every else None
         ranks = new.select("node", "has_out", "rank")
-        if change < tol:
+        dangling = stats["dangling"] or 0.0
+        if stats["change"] < tol:
             break
+    if cached is not None:
+        ranks = materialise(ranks)
+        cached.unpersist()
     return ranks.select("node", "rank")

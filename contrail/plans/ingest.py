@@ -10,6 +10,7 @@ with its reason.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,7 +100,9 @@ def typed_flight_lines(lines: DataFrame) -> DataFrame:
     every = file_lines(lines, path_prefix=FLIGHT_PREFIX)
     fields = F.when(F.col("kind") == "data", split_fields(F.col("text")))
     split = every.select("path", "line_no", "value", "kind", _once(fields).alias("fields"))
-    return split.select("*", _once(F.struct(*_typed_flight_columns())).alias("row"))
+    texts = F.struct(*[_field(i).alias(name) for i, name in enumerate(ONTIME_NAMES)])
+    unquoted = split.select("*", _once(texts).alias("txt"))
+    return unquoted.select("*", _once(F.struct(*_typed_flight_columns())).alias("row"))
 
 
 def classified_flight_lines(lines: DataFrame) -> DataFrame:
@@ -113,8 +116,8 @@ def classified_flight_lines(lines: DataFrame) -> DataFrame:
     """
     typed = typed_flight_lines(lines)
     n = len(ONTIME_COLUMNS)
-    bad_int = [F.when((_field(i) != "NA") & F.col("row")[name].isNull(), F.lit(name))
-               for i, name in _INT_POSITIONS]
+    bad_int = [F.when((F.col("txt")[name] != "NA") & F.col("row")[name].isNull(), F.lit(name))
+               for _, name in _INT_POSITIONS]
     count_ok = F.size("fields") == n
     first_bad = F.when(count_ok, F.coalesce(*bad_int))
     reason = (F.when(F.col("kind") != "data", F.lit(None))
@@ -130,8 +133,8 @@ def classified_flight_lines(lines: DataFrame) -> DataFrame:
 
 def _typed_flight_columns() -> list[Column]:
     out = []
-    for i, (name, kind) in enumerate(ONTIME_COLUMNS):
-        field = _field(i)
+    for name, kind in ONTIME_COLUMNS:
+        field = F.col("txt")[name]
         if kind == "int":
             value = int32_or_null(field)
         else:
@@ -140,17 +143,27 @@ def _typed_flight_columns() -> list[Column]:
     return out
 
 
-def parse_flight_rows(lines: DataFrame) -> DataFrame:
-    """Typed flight rows from the valid flight lines, with their source line."""
-    valid = classified_flight_lines(lines).where(F.col("valid"))
+def valid_rows(classified: DataFrame) -> DataFrame:
+    """Typed flight rows of the valid lines, with their source line."""
+    valid = classified.where(F.col("valid"))
     return valid.select("row.*", F.col("path").alias("source_path"),
                         F.col("line_no").alias("source_line"))
 
 
+def refused_lines(classified: DataFrame) -> DataFrame:
+    """The data lines that are not valid rows, with the reason."""
+    bad = classified.where((F.col("kind") == "data") & ~F.col("valid"))
+    return bad.select("path", "line_no", "value", "reason", "bad_column")
+
+
+def parse_flight_rows(lines: DataFrame) -> DataFrame:
+    """Typed flight rows from the valid flight lines, with their source line."""
+    return valid_rows(classified_flight_lines(lines))
+
+
 def quarantined_flight_lines(lines: DataFrame) -> DataFrame:
     """Every flight data line that is not a valid row, with its reason."""
-    bad = classified_flight_lines(lines).where((F.col("kind") == "data") & ~F.col("valid"))
-    return bad.select("path", "line_no", "value", "reason", "bad_column")
+    return refused_lines(classified_flight_lines(lines))
 
 
 def lenient_flight_rows(lines: DataFrame) -> DataFrame:
@@ -177,8 +190,14 @@ def load_flights_table(spark: SparkSession, data_dir: str, database: str = WAREH
     lines = stored.landing_lines(spark, data_dir)
     check_headers(file_lines(lines, path_prefix=FLIGHT_PREFIX), ONTIME_NAMES, False)
     db = ensure_database(spark, database)
-    save_table(parse_flight_rows(lines), f"{db}.flights_raw", "orc", ["Month", "DayofMonth"], files)
-    save_table(quarantined_flight_lines(lines), f"{db}.flights_quarantine", "orc")
+    # Both tables and the range sampling of the sorted write read the parsed
+    # lines; keep them for the duration of the load so each line is parsed once.
+    classified = classified_flight_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        save_table(valid_rows(classified), f"{db}.flights_raw", "orc", ["Month", "DayofMonth"], files)
+        save_table(refused_lines(classified), f"{db}.flights_quarantine", "orc")
+    finally:
+        classified.unpersist()
     return spark.table(f"{db}.flights_raw")
 
 

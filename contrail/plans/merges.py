@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,20 +136,24 @@ def apply_flight_delivery(spark: SparkSession, lines: DataFrame, database: str)
     if spark.catalog.tableExists(ledger):
         applied = spark.table(ledger).select("path")
         delivery = delivery.join(applied, "path", "left_anti")
-    records = ingest.parse_flight_rows(delivery).select(*ONTIME_NAMES).distinct()
-    existing = spark.table(flights)
-    added = records.join(existing, _same_row(records, existing, ONTIME_NAMES), "left_anti")
-    labelled = added.select(*ONTIME_NAMES, F.lit("landing").alias("record_origin"))
-    # insertInto matches by position; partition columns come last in the table.
-    labelled.select(*existing.columns).write.mode("append").insertInto(flights)
-    refused = ingest.quarantined_flight_lines(delivery)
-    if spark.catalog.tableExists(quarantine):
-        refused = refused.join(spark.table(quarantine).select("path", "line_no"), ["path", "line_no"],
-                               "left_anti")
-    refused.write.format("parquet").mode("append").saveAsTable(quarantine)
-    files = delivery.groupBy("path").agg(F.count(F.lit(1)).alias("n_lines"))
-    files.select("path", "n_lines", F.current_timestamp().alias("applied_at")) \
-        .write.format("parquet").mode("append").saveAsTable(ledger)
+    classified = ingest.classified_flight_lines(delivery).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        records = ingest.valid_rows(classified).select(*ONTIME_NAMES).distinct()
+        existing = spark.table(flights)
+        added = records.join(existing, _same_row(records, existing, ONTIME_NAMES), "left_anti")
+        labelled = added.select(*ONTIME_NAMES, F.lit("landing").alias("record_origin"))
+        # insertInto matches by position; partition columns come last in the table.
+        labelled.select(*existing.columns).write.mode("append").insertInto(flights)
+        refused = ingest.refused_lines(classified)
+        if spark.catalog.tableExists(quarantine):
+            refused = refused.join(spark.table(quarantine).select("path", "line_no"), ["path", "line_no"],
+                                   "left_anti")
+        refused.write.format("parquet").mode("append").saveAsTable(quarantine)
+        files = classified.groupBy("path").agg(F.count(F.lit(1)).alias("n_lines"))
+        files.select("path", "n_lines", F.current_timestamp().alias("applied_at")) \
+            .write.format("parquet").mode("append").saveAsTable(ledger)
+    finally:
+        classified.unpersist()
 
 
 def start_flights_table(spark: SparkSession, flights: DataFrame, database: str) -> None:

@@ -8,7 +8,7 @@ bounds of an automatic histogram range.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import histogram as hist
@@ -121,23 +121,35 @@ def sample_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- estimates
 
-def approx_distinct_tails(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct aircraft (tail numbers) per carrier, by HyperLogLog++.
+def approx_distinct_tails(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct aircraft (tail numbers) per carrier, from HLL sketches.
 
-    Each task keeps a fixed-size sketch per carrier, so the cost does not grow
-    with the number of distinct tails.
+    Each task builds one mergeable DataSketches HLL sketch per carrier (a few
+    kilobytes with ``lg_k`` 14, relative error about 0.8%; small sets are
+    counted exactly), so the cost does not grow with the number of tails and
+    sketches could be stored and merged across days.
     """
     flights = stored.ontime(spark, data_dir)
     usable = F.when(F.col("TailNum").isNotNull() & (F.col("TailNum") != ""), F.col("TailNum"))
+    sketch = F.hll_sketch_agg(usable, lg_k)
     return flights.groupBy("UniqueCarrier").agg(
-        F.approx_count_distinct(usable, rsd).alias("tails_estimate"))
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias("tails_estimate"))
 
 
-def approx_distinct_routes(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
+def null_aware_key(*columns: str) -> Column:
+    """A 64-bit hash of several columns in which a null differs from any value."""
+    parts = []
+    for c in columns:
+        parts += [F.col(c).isNull(), F.col(c)]
+    return F.xxhash64(*parts)
+
+
+def approx_distinct_routes(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Estimated number of distinct (carrier, flight number, origin, destination)."""
     flights = stored.ontime(spark, data_dir)
-    route = F.struct("UniqueCarrier", "FlightNum", "Origin", "Dest")
-    return flights.agg(F.approx_count_distinct(route, rsd).alias("routes_estimate"))
+    key = null_aware_key("UniqueCarrier", "FlightNum", "Origin", "Dest")
+    return flights.agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)), F.lit(0))
+                       .alias("routes_estimate"))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
