@@ -1,0 +1,78 @@
+"""Row-level operators: projections, filters, schema conforming, sorts and limits.
+
+Each is one built-in DataFrame step, so Catalyst pushes the filters and the
+column choice down to the scan.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from contrail.functions.flight_expressions import operated
+from contrail.operators import sampling
+
+
+def select_columns(df: DataFrame, columns: dict[str, str] | list[str]) -> DataFrame:
+    """Keep (and, given a mapping of name to new name, rename) columns."""
+    if isinstance(columns, dict):
+        return df.select(*[F.col(c).alias(a) for c, a in columns.items()])
+    return df.select(*columns)
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Give a loosely typed table a declared schema, column by column.
+
+    Floating NaN becomes null before the cast, so missing values stay missing;
+    a value that does not fit the declared type becomes null.
+    """
+    cols = []
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    for field in schema.fields:
+        col = F.col(field.name)
+        if isinstance(types.get(field.name), (T.DoubleType, T.FloatType)):
+            col = F.when(~F.isnan(col), col)
+        cols.append(col.try_cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def where_equals(df: DataFrame, column: str, value) -> DataFrame:
+    """Rows whose column equals a literal (nulls never match)."""
+    return df.where(F.col(column) == F.lit(value))
+
+
+def where_null(df: DataFrame, column: str) -> DataFrame:
+    return df.where(F.col(column).isNull())
+
+
+def where_not_null(df: DataFrame, column: str) -> DataFrame:
+    return df.where(F.col(column).isNotNull())
+
+
+def where_below(df: DataFrame, column: str, limit) -> DataFrame:
+    """Rows whose column is strictly below ``limit``; nulls drop out."""
+    return df.where(F.col(column) < F.lit(limit))
+
+
+def where_operated(df: DataFrame, delay: str = "DepDelay", flag: str = "Cancelled") -> DataFrame:
+    """Flights with a delay value that were not cancelled (a null flag drops the row)."""
+    return df.where(operated(delay, flag))
+
+
+def sample_measure(df: DataFrame, column: str, fraction: float, seed: int,
+                   below: float | None = None) -> DataFrame:
+    """One measure without nulls (optionally under ``below``), sampled at ``fraction``."""
+    values = df.select(column)
+    values = where_below(values, column, below) if below is not None else where_not_null(values, column)
+    return sampling.bernoulli(values, fraction, seed)
+
+
+def sort_rows(df: DataFrame, keys: list[Column | str]) -> DataFrame:
+    """A global sort; ascending keys put nulls first, as Spark does."""
+    return df.orderBy(*keys)
+
+
+def first_rows(df: DataFrame, n: int, order_by: list[Column | str] | None = None) -> DataFrame:
+    """``n`` rows: the first ``n`` in the given order (a top-k), or any ``n`` without one."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
