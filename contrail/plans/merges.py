@@ -24,13 +24,27 @@ from contrail.sources.stored import AIRPORT_NAMES, ONTIME_NAMES
 WAREHOUSE_DB = "flights"
 
 
-def _same_row(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-    """Null-safe equality of two DataFrames over ``columns``."""
-    cond = None
+def record_key(columns: list[str]) -> Column:
+    """A 64-bit hash of a whole record in which a null differs from any value."""
+    parts = []
     for c in columns:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
+        parts += [F.col(c).isNull(), F.col(c)]
+    return F.xxhash64(*parts)
+
+
+def _same_record(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+    """Join condition for whole records: equal hash, month and year, then every column.
+
+    Only the hash, year and month become join keys (null-safe); the
+    column-by-column check runs on the few pairs that share a hash, which
+    keeps the join narrow and rules out hash collisions.
+    """
+    keys = (left["__key"] == right["__key"]) & left["Year"].eqNullSafe(right["Year"]) \
+        & left["Month"].eqNullSafe(right["Month"])
+    rest = F.lit(True)
+    for c in columns:
+        rest = rest & F.coalesce(left[c] == right[c], left[c].isNull() & right[c].isNull())
+    return keys & rest
 
 
 # --------------------------------------------------------------------------- upserts
@@ -136,14 +150,18 @@ def apply_flight_delivery(spark: SparkSession, lines: DataFrame, database: str)
     if spark.catalog.tableExists(ledger):
         applied = spark.table(ledger).select("path")
         delivery = delivery.join(applied, "path", "left_anti")
+    if delivery.isEmpty():
+        return
     classified = ingest.classified_flight_lines(delivery).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         records = ingest.valid_rows(classified).select(*ONTIME_NAMES).distinct()
-        existing = spark.table(flights)
-        added = records.join(existing, _same_row(records, existing, ONTIME_NAMES), "left_anti")
+        records = records.select("*", record_key(ONTIME_NAMES).alias("__key"))
+        table = spark.table(flights)
+        existing = table.select(*ONTIME_NAMES, record_key(ONTIME_NAMES).alias("__key"))
+        added = records.join(existing, _same_record(records, existing, ONTIME_NAMES), "left_anti")
         labelled = added.select(*ONTIME_NAMES, F.lit("landing").alias("record_origin"))
         # insertInto matches by position; partition columns come last in the table.
-        labelled.select(*existing.columns).write.mode("append").insertInto(flights)
+        labelled.select(*table.columns).write.mode("append").insertInto(flights)
         refused = ingest.refused_lines(classified)
         if spark.catalog.tableExists(quarantine):
             refused = refused.join(spark.table(quarantine).select("path", "line_no"), ["path", "line_no"],
