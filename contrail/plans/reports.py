@@ -13,7 +13,7 @@ same names; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.flight_expressions import operated, rate_columns, rounded_hour
@@ -287,3 +287,90 @@ DUPLICATE_AIRPORT_CODES_SQL = """
 SELECT iata, count(*) AS n_rows, list(airport ORDER BY airport ASC NULLS LAST) AS names
 FROM airports GROUP BY iata HAVING count(*) > 1
 """
+
+
+# --------------------------------------------------------------------------- causes and rollups
+
+CAUSE_COLUMNS = [("CarrierDelay", "carrier"), ("WeatherDelay", "weather"), ("NASDelay", "nas"),
+                 ("SecurityDelay", "security"), ("LateAircraftDelay", "late_aircraft")]
+
+
+def carrier_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier, minutes of arrival delay by cause and each cause's share.
+
+    Cause minutes are reported for flights that arrived 15 or more minutes
+    late; ``n_delayed`` counts those flights, each ``*_min`` sums one cause
+    (nulls ignored) and each ``*_share`` is that sum over all cause minutes,
+    in percent (null when the carrier has no cause minutes).
+    """
+    late = stored.ontime(spark, data_dir).where(F.col("ArrDelay") >= 15)
+    sums = [F.sum(c).cast("bigint").alias(f"{name}_min") for c, name in CAUSE_COLUMNS]
+    agg = late.groupBy("UniqueCarrier").agg(F.count(F.lit(1)).alias("n_delayed"), *sums)
+    total = sum((F.coalesce(F.col(f"{name}_min"), F.lit(0)) for _, name in CAUSE_COLUMNS), F.lit(0))
+    shares = [F.when(total > 0, F.coalesce(F.col(f"{name}_min"), F.lit(0)) / total * 100)
+              .alias(f"{name}_share") for _, name in CAUSE_COLUMNS]
+    return agg.select("*", *shares)
+
+
+CARRIER_DELAY_CAUSES_SQL = f"""
+WITH a AS (
+  SELECT UniqueCarrier, count(*) AS n_delayed,
+         {', '.join(f'CAST(sum({c}) AS BIGINT) AS {n}_min' for c, n in CAUSE_COLUMNS)}
+  FROM ontime WHERE ArrDelay >= 15 GROUP BY UniqueCarrier
+)
+SELECT *, {', '.join(
+    f"CASE WHEN ({' + '.join(f'coalesce({m}_min, 0)' for _, m in CAUSE_COLUMNS)}) > 0 "
+    f"THEN coalesce({n}_min, 0) / ({' + '.join(f'coalesce({m}_min, 0)' for _, m in CAUSE_COLUMNS)}) * 100 END "
+    f"AS {n}_share" for _, n in CAUSE_COLUMNS)}
+FROM a
+"""
+
+
+def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled flights per carrier and cancellation code, with the code's share.
+
+    Codes are A (carrier), B (weather), C (national air system) and D
+    (security); a cancelled flight without a code counts under null.  The
+    share is of the carrier's cancelled flights, in percent.
+    """
+    cancelled = stored.ontime(spark, data_dir).where(F.col("Cancelled") == 1)
+    counts = cancelled.groupBy("UniqueCarrier", "CancellationCode").agg(
+        F.count(F.lit(1)).alias("n_cancelled"))
+    # The window runs over the aggregated rows, a handful per carrier.
+    per_carrier = F.sum("n_cancelled").over(Window.partitionBy("UniqueCarrier"))
+    return counts.select("*", (F.col("n_cancelled") / per_carrier * 100).alias("share"))
+
+
+CANCELLATION_REASONS_SQL = """
+SELECT UniqueCarrier, CancellationCode, count(*) AS n_cancelled,
+       count(*) / sum(count(*)) OVER (PARTITION BY UniqueCarrier) * 100 AS share
+FROM ontime WHERE Cancelled = 1 GROUP BY UniqueCarrier, CancellationCode
+"""
+
+
+def daily_route_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, carrier and route: flights, cancellations and delay sums.
+
+    Sums and counts (not averages) are kept so that rollups of several days
+    or deliveries can be added together; a report over months then reads this
+    small table instead of the flights.
+    """
+    flights = stored.ontime(spark, data_dir)
+    delay_if_operated = F.when(operated(), F.col("DepDelay"))
+    return flights.groupBy("Year", "Month", "DayofMonth", "UniqueCarrier", "Origin", "Dest").agg(
+        F.count(F.lit(1)).alias("nb_flights"),
+        F.sum("Cancelled").cast("bigint").alias("nb_cancelled"),
+        F.count(delay_if_operated).alias("nb_operated"),
+        F.sum(delay_if_operated).cast("bigint").alias("dep_delay_sum"),
+        F.count("ArrDelay").alias("nb_arrived"),
+        F.sum("ArrDelay").cast("bigint").alias("arr_delay_sum"))
+
+
+DAILY_ROUTE_ROLLUP_SQL = """
+SELECT Year, Month, DayofMonth, UniqueCarrier, Origin, Dest, count(*) AS nb_flights,
+       CAST(sum(Cancelled) AS BIGINT) AS nb_cancelled,
+       count(CASE WHEN DepDelay IS NOT NULL AND Cancelled = 0 THEN DepDelay END) AS nb_operated,
+       CAST(sum(CASE WHEN DepDelay IS NOT NULL AND Cancelled = 0 THEN DepDelay END) AS BIGINT) AS dep_delay_sum,
+       count(ArrDelay) AS nb_arrived, CAST(sum(ArrDelay) AS BIGINT) AS arr_delay_sum
+FROM ontime GROUP BY Year, Month, DayofMonth, UniqueCarrier, Origin, Dest
+"""

@@ -20,6 +20,9 @@ CASES = [
     (reports.orphan_airport_codes, reports.ORPHAN_AIRPORT_CODES_SQL, False),
     (reports.orphan_carrier_codes, reports.ORPHAN_CARRIER_CODES_SQL, False),
     (reports.duplicate_airport_codes, reports.DUPLICATE_AIRPORT_CODES_SQL, False),
+    (reports.carrier_delay_causes, reports.CARRIER_DELAY_CAUSES_SQL, False),
+    (reports.cancellation_reasons, reports.CANCELLATION_REASONS_SQL, False),
+    (reports.daily_route_rollup, reports.DAILY_ROUTE_ROLLUP_SQL, False),
 ]
 
 
