@@ -105,3 +105,33 @@ def leg_chains(flights: DataFrame) -> DataFrame:
 def route_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stops of every flight number in travel order, when its legs form one chain."""
     return leg_chains(stored.ontime(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- SQL statements
+# Breadth-first search and connectivity as recursive SQL over ``ontime``.  They
+# enumerate (node, depth) or (node, reachable node) pairs, which is fine for a
+# check on a route map of a few thousand airports but not a way to run them.
+
+HOPS_FROM_AIRPORT_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT Origin AS s, Dest AS d FROM ontime),
+n AS (SELECT count(*) AS k FROM (SELECT Origin FROM ontime UNION SELECT Dest FROM ontime)),
+start AS (SELECT Origin AS code FROM ontime GROUP BY Origin ORDER BY count(*) DESC, Origin LIMIT 1),
+r(code, hops) AS (
+  SELECT code, 0 FROM start
+  UNION
+  SELECT e.d, r.hops + 1 FROM r JOIN e ON e.s = r.code WHERE r.hops < (SELECT k FROM n)
+)
+SELECT code, CAST(min(hops) AS INTEGER) AS hops FROM r GROUP BY code
+"""
+
+AIRPORT_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT Origin AS s, Dest AS d FROM ontime
+                     UNION SELECT DISTINCT Dest, Origin FROM ontime),
+nodes AS (SELECT Origin AS code FROM ontime UNION SELECT Dest FROM ontime),
+r(code, seen) AS (
+  SELECT code, code FROM nodes
+  UNION
+  SELECT e.d, r.seen FROM r JOIN e ON e.s = r.code
+)
+SELECT code, min(seen) AS component FROM r GROUP BY code
+"""

@@ -126,3 +126,11 @@ def test_chain_shapes(spark):
     assert got[2] == (2, False, None)
     assert got[3] == (2, False, None)
     assert got[4] == (3, False, None)
+
+
+@pytest.mark.parametrize("query,sql", [(network.hops_from_airport, network.HOPS_FROM_AIRPORT_SQL),
+                                       (network.airport_components, network.AIRPORT_COMPONENTS_SQL)])
+def test_graph_matches_recursive_sql(spark, base, query, sql):
+    from tests.compare import assert_same_rows
+    from tests.conftest import duck_over
+    assert_same_rows(query(spark, base), duck_over(base).execute(sql).fetchall())
