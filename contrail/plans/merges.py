@@ -135,11 +135,29 @@ def merge_records(target: DataFrame, new: DataFrame) -> DataFrame:
     return both.groupBy(*ONTIME_NAMES).agg(F.max("record_origin").alias("record_origin"))
 
 
+def _months_of(records: DataFrame, most: int = 600) -> Column:
+    """A partition filter for the (Year, Month) pairs present in ``records``.
+
+    A delivery covers a few months, so the distinct pairs are a short list;
+    as a filter on the partition columns it limits the stored records read to
+    those months.  Beyond ``most`` pairs no filter is applied (all are read).
+    """
+    pairs = records.select("Year", "Month").distinct().limit(most + 1).collect()
+    if len(pairs) > most:
+        return F.lit(True)
+    cond = F.lit(False)
+    for row in pairs:
+        cond = cond | (F.col("Year").eqNullSafe(F.lit(row["Year"]).cast("int"))
+                       & F.col("Month").eqNullSafe(F.lit(row["Month"]).cast("int")))
+    return cond
+
+
 def apply_flight_delivery(spark: SparkSession, lines: DataFrame, database: str) -> None:
     """Add the records of not-yet-applied delivery files to ``database.flights``.
 
-    The flights table is partitioned by Year and Month, so the check against
-    stored records reads only the months that the delivery touches.  Steps:
+    The flights table is partitioned by Year and Month, and the check against
+    stored records filters on the months that the delivery touches, so only
+    those partitions are read.  Steps:
     valid records not already stored are appended, refused lines not already
     quarantined are appended, and finally the files are entered in the
     ledger.  Every step skips what an earlier, interrupted run already did.
@@ -157,7 +175,8 @@ def apply_flight_delivery(spark: SparkSession, lines: DataFrame, database: str)
         records = ingest.valid_rows(classified).select(*ONTIME_NAMES).distinct()
         records = records.select("*", record_key(ONTIME_NAMES).alias("__key"))
         table = spark.table(flights)
-        existing = table.select(*ONTIME_NAMES, record_key(ONTIME_NAMES).alias("__key"))
+        existing = table.where(_months_of(records)).select(
+            *ONTIME_NAMES, record_key(ONTIME_NAMES).alias("__key"))
         added = records.join(existing, _same_record(records, existing, ONTIME_NAMES), "left_anti")
         labelled = added.select(*ONTIME_NAMES, F.lit("landing").alias("record_origin"))
         # insertInto matches by position; partition columns come last in the table.
