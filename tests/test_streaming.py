@@ -4,7 +4,7 @@ import tempfile
 import pytest
 
 from contrail.plans import ingest, lookups, reports
-from contrail.streaming import jobs, runner
+from contrail.streaming import jobs
 from tests.compare import assert_same_rows
 
 PAIRS = [
