@@ -37,10 +37,12 @@ def split_of(columns: list[str]) -> Column:
 
 def _categorical(names: list[str]) -> tuple[list, list[str]]:
     """Index and one-hot encode string columns; unseen values get their own slot."""
-    indexers = [StringIndexer(inputCol=n, outputCol=f"{n}_idx", handleInvalid="keep") for n in names]
+    # One indexer for all columns: its fit is a single pass over the data.
+    indexer = StringIndexer(inputCols=names, outputCols=[f"{n}_idx" for n in names],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{n}_idx" for n in names],
                             outputCols=[f"{n}_vec" for n in names], handleInvalid="keep")
-    return indexers + [encoder], [f"{n}_vec" for n in names]
+    return [indexer, encoder], [f"{n}_vec" for n in names]
 
 
 # --------------------------------------------------------------------------- cancellation risk

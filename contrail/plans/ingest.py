@@ -309,33 +309,44 @@ CSV_SOURCES = [
 ]
 
 
+_TYPE_RANKS = ["int", "bigint", "double", "string"]
+
+
+def _type_rank(field: Column) -> Column:
+    """The narrowest type of one field as a rank: 0 int, 1 bigint, 2 double, 3 string.
+
+    Null for a missing field.  Most fields need one pattern test: digits are
+    then sized by casting; only other text is tested as a decimal.
+    """
+    digits = field.rlike("^-?[0-9]+$")
+    decimal = field.rlike(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+    return (F.when(field.isNull(), F.lit(None))
+             .when(digits, F.when(field.try_cast("int").isNotNull(), F.lit(0))
+                            .when(field.try_cast("bigint").isNotNull(), F.lit(1))
+                            .otherwise(F.lit(2)))
+             .when(decimal, F.lit(2))
+             .otherwise(F.lit(3)))
+
+
 def infer_column_types(lines: DataFrame, source: str, header: list[str], token: str | None) -> DataFrame:
     """Infer 'int', 'bigint', 'double' or 'string' for every column of one source.
 
-    One aggregate pass: for every column, whether all of its non-null fields
-    fit each type.  A column without any non-null field is 'string'.
+    Every field gets the rank of its narrowest type; a column's type is the
+    widest rank among its fields, found by one aggregate pass.  A column
+    without any present field is 'string'.
     """
     n = len(header)
     rows = (lines.where(F.col("kind") == "data").select(_once(split_fields(F.col("text"))).alias("fields"))
             .where(F.size("fields") == n))
-    aggs = []
-    for i in range(n):
-        f = null_if_token(unquote(_raw(i), True), token)
-        present = f.isNotNull()
-        aggs += [
-            F.count_if(present).alias(f"n{i}"),
-            F.count_if(present & int32_or_null(f).isNull()).alias(f"i{i}"),
-            F.count_if(present & F.when(f.rlike("^-?[0-9]+$"), f.try_cast("bigint")).isNull()).alias(f"l{i}"),
-            F.count_if(present & ~f.rlike(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")).alias(f"d{i}"),
-        ]
-    stats = rows.agg(*aggs)
+    unquoted = rows.select(_once(F.struct(*[unquote(_raw(i), True).alias(f"c{i}")
+                                            for i in range(n)])).alias("u"))
+    texts = unquoted.select(*[null_if_token(F.col("u")[f"c{i}"], token).alias(f"c{i}") for i in range(n)])
+    ranks = texts.select(*[_type_rank(F.col(f"c{i}")).alias(f"r{i}") for i in range(n)])
+    stats = ranks.agg(*[F.max(f"r{i}").alias(f"r{i}") for i in range(n)])
+    names = F.array(*[F.lit(t) for t in _TYPE_RANKS])
 
     def kind(i: int) -> Column:
-        return (F.when(F.col(f"n{i}") == 0, F.lit("string"))
-                 .when(F.col(f"i{i}") == 0, F.lit("int"))
-                 .when(F.col(f"l{i}") == 0, F.lit("bigint"))
-                 .when(F.col(f"d{i}") == 0, F.lit("double"))
-                 .otherwise(F.lit("string")))
+        return F.coalesce(F.get(names, F.col(f"r{i}")), F.lit("string"))
 
     per_column = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("column_name"),
                                     kind(i).alias("inferred_type"))
