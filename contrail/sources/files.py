@@ -2,7 +2,7 @@
 
 CSV is read by Spark's own parser, which splits files (bzip2 and plain text
 split, gzip does not) and spreads them over the executors.  The null token is
-a per-source setting: flight files use ``NA``, while in the reference lists
+a per-source setting: flight files use ``NA``, while in the airport and carrier lists
 ``NA`` is a real value (a state), so it is never a global default.
 """
 
