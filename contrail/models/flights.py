@@ -112,7 +112,10 @@ def fit_arrival_delay_model(flights: DataFrame, reg: float = 0.1) -> PipelineMod
     for c in DELAY_NUMBERS:
         rows = rows.where(F.col(c).isNotNull())
     stages, vectors = _categorical(DELAY_CATEGORIES)
-    assembler = VectorAssembler(inputCols=vectors + DELAY_NUMBERS, outputCol="features")
+    # Training rows have every input; when scoring, a missing input becomes
+    # NaN in the features and the prediction is turned into null below.
+    assembler = VectorAssembler(inputCols=vectors + DELAY_NUMBERS, outputCol="features",
+                                handleInvalid="keep")
     model = LinearRegression(featuresCol="features", labelCol="ArrDelay", regParam=reg,
                              elasticNetParam=0.0, maxIter=100)
     return Pipeline(stages=stages + [assembler, model]).fit(rows)
@@ -120,16 +123,10 @@ def fit_arrival_delay_model(flights: DataFrame, reg: float = 0.1) -> PipelineMod
 
 def score_arrival_delays(model: PipelineModel, flights: DataFrame) -> DataFrame:
     """Every flight with ``predicted_arr_delay`` (null when an input is missing)."""
-    prepared = cancel_features(flights).select(
-        "*", *[F.coalesce(F.col(c), F.lit(0)).alias(f"__{c}") for c in DELAY_NUMBERS])
-    complete = F.lit(True)
-    for c in DELAY_NUMBERS:
-        complete = complete & F.col(c).isNotNull()
-    for c in DELAY_NUMBERS:
-        prepared = prepared.withColumn(c, F.col(f"__{c}")).drop(f"__{c}")
-    scored = model.transform(prepared.withColumn("__complete", complete))
+    scored = model.transform(cancel_features(flights))
+    prediction = F.when(~F.isnan("prediction"), F.col("prediction"))
     return scored.select(*ID_COLUMNS, "ArrDelay", split_of(ONTIME_NAMES).alias("split"),
-                         F.when(F.col("__complete"), F.col("prediction")).alias("predicted_arr_delay"))
+                         prediction.alias("predicted_arr_delay"))
 
 
 def arrival_delay_rmse(scored: DataFrame) -> tuple[float, float]:

@@ -18,6 +18,8 @@ def test_delay_model_beats_the_mean(spark, small_dir):
     assert scored.count() == flights.count()
     rmse, spread = models.arrival_delay_rmse(scored)
     assert rmse < 0.8 * spread
+    missing = flights.where(" OR ".join(f"{c} IS NULL" for c in models.DELAY_NUMBERS)).count()
+    assert scored.where("predicted_arr_delay IS NULL").count() == missing
 
 
 def test_split_is_stable(spark, small_dir):
