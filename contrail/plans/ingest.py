@@ -67,6 +67,21 @@ def check_headers(lines: DataFrame, expected: list[str], unescape: bool) -> None
 _INT_POSITIONS = [(i, n) for i, (n, k) in enumerate(ONTIME_COLUMNS) if k == "int"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy parsing, when the input is coarse.
+
+    A few large, unsplittable inputs (one file with one row group, say) would
+    otherwise be parsed by as many tasks; with many input splits, as a large
+    delivery has, the rows are left where they are and nothing is shuffled.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def _once(expr: Column) -> Column:
     """Evaluate ``expr`` once per row, behind a plan boundary.
 
@@ -97,7 +112,7 @@ def typed_flight_lines(lines: DataFrame) -> DataFrame:
     ``row`` holds the 29 typed values of a data line; an integer field that is
     ``NA`` or not an integer is null there.
     """
-    every = file_lines(lines, path_prefix=FLIGHT_PREFIX)
+    every = spread(file_lines(lines, path_prefix=FLIGHT_PREFIX))
     fields = F.when(F.col("kind") == "data", split_fields(F.col("text")))
     split = every.select("path", "line_no", "value", "kind", _once(fields).alias("fields"))
     texts = F.struct(*[_field(i).alias(name) for i, name in enumerate(ONTIME_NAMES)])
@@ -359,7 +374,7 @@ def csv_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = stored.landing_lines(spark, data_dir)
     parts = []
     for source, where, token in CSV_SOURCES:
-        chosen = (file_lines(lines, path_prefix=where) if where.endswith("/")
+        chosen = (spread(file_lines(lines, path_prefix=where)) if where.endswith("/")
                   else file_lines(lines, path=where))
         header_text = (chosen.where(F.col("kind") == "header")
                        .select(F.transform(split_fields(F.col("text")), lambda f: unquote(f, True)).alias("h"))
