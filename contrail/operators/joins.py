@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest dimension, in rows, that is broadcast to every executor.  Airport and
+# carrier rows are around 100 bytes, so this keeps a broadcast near 20 MB.
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
