@@ -184,3 +184,18 @@ def dedupe_ontime(spark: SparkSession, data_dir: str) -> DataFrame:
 DEDUPE_ONTIME_SQL = f"""
 SELECT {', '.join(ONTIME_NAMES)}, count(*) AS n_copies FROM ontime GROUP BY ALL
 """
+
+
+def taxi_out_by_airport(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Median and 90th percentile taxi-out time per origin airport and departure hour.
+
+    The hour is that of the scheduled departure (``CRSDepTime // 100``, not
+    rounded).  Over flights with a TaxiOut value; ``n`` is their exact number.  The
+    percentiles come from mergeable quantile summaries (rank error at most
+    ``n / accuracy``), so the report stays one aggregate over the flights.
+    """
+    flights = stored.ontime(spark, data_dir).where(F.col("TaxiOut").isNotNull())
+    hour = F.floor(F.col("CRSDepTime") / 100).cast("int")
+    q = F.percentile_approx("TaxiOut", [0.5, 0.9], accuracy)
+    out = flights.groupBy("Origin", hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+    return out.select("Origin", "hour", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))

@@ -111,3 +111,20 @@ def test_estimates_within_bounds(spark, small_dir):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             target = math.ceil(q * n)
             assert any(abs(k - target) <= 0.01 * n for k in ranks)
+
+
+def test_taxi_out_percentiles_within_rank_bounds(spark, small_dir):
+    con = duck_over(small_dir)
+    per = {}
+    for o, h, t in con.execute("SELECT Origin, CRSDepTime // 100, TaxiOut FROM ontime "
+                               "WHERE TaxiOut IS NOT NULL").fetchall():
+        per.setdefault((o, h), []).append(t)
+    rows = profiling.taxi_out_by_airport(spark, small_dir).collect()
+    assert len(rows) == len(per)
+    for r in rows:
+        vals = sorted(per[(r.Origin, r.hour)])
+        n = len(vals)
+        assert r.n == n and r.p50 <= r.p90
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert any(abs(k - math.ceil(q * n)) <= max(1, 0.01 * n) for k in ranks)
