@@ -50,19 +50,28 @@ def _running_aggregate(stream: DataFrame, keys: list, aggs: list, out: str, chec
                       output_mode="update")
 
 
-def stream_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average delay of operated flights per rounded hour, kept up to date from a stream."""
-    root = fresh_folder(spark, "stream-delay")
+def update_delay_by_hour(spark: SparkSession, data_dir: str, out: str, checkpoint: str) -> None:
+    """Fold newly arrived flight files into the running delay sums per rounded hour."""
     flights = runner.stream_table(spark, data_dir, "ontime").where(operated())
     _running_aggregate(flights, [rounded_hour("CRSDepTime").alias("hour")],
                        [F.sum("DepDelay").cast("bigint").alias("delay_sum"),
-                        F.count(F.lit(1)).alias("n")], f"{root}/out", f"{root}/checkpoint")
-    batches = runner.read_batches(spark, f"{root}/out",
-                                  _schema("hour double, delay_sum bigint, n bigint"))
+                        F.count(F.lit(1)).alias("n")], out, checkpoint)
+
+
+def current_delay_by_hour(spark: SparkSession, out: str) -> DataFrame:
+    """The average delay per hour as of the last finished micro-batch."""
+    batches = runner.read_batches(spark, out, _schema("hour double, delay_sum bigint, n bigint"))
     latest = runner.latest_per_key(batches, ["hour"])
     return latest.select("hour", (F.col("delay_sum") / F.col("n")).alias("avg_delay")).orderBy("hour")
 
 
+def stream_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average delay of operated flights per rounded hour, kept up to date from a stream."""
+    root = fresh_folder(spark, "stream-delay")
+    update_delay_by_hour(spark, data_dir, f"{root}/out", f"{root}/checkpoint")
+    return current_delay_by_hour(spark, f"{root}/out")
+
+
 def stream_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights, cancellations and cancelled share per carrier, kept up to date from a stream."""
     root = fresh_folder(spark, "stream-cancel")

@@ -71,3 +71,21 @@ def test_restart_answers_each_request_once(spark, small_dir):
     assert answers.count() == answers.select("request_id").distinct().count()
     want = lookups.airport_lookup_service(spark, small_dir)
     assert_same_rows(answers, want.collect())
+
+
+def test_restart_counts_each_flight_once(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="stream-agg-restart-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    df = spark.read.parquet(f"{small_dir}/ontime.parquet")
+    split = os.path.join(work, "split")
+    df.where("DayofMonth <= 15").coalesce(1).write.parquet(f"{split}/a")
+    df.where("NOT DayofMonth <= 15").coalesce(1).write.parquet(f"{split}/b")
+    files = {p: [f for f in os.listdir(f"{split}/{p}") if f.endswith(".parquet")][0] for p in ("a", "b")}
+    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+    os.symlink(f"{split}/a/{files['a']}", os.path.join(landing, "ontime-1.parquet"))
+    jobs.update_delay_by_hour(spark, landing, out, checkpoint)
+    jobs.update_delay_by_hour(spark, landing, out, checkpoint)
+    os.symlink(f"{split}/b/{files['b']}", os.path.join(landing, "ontime-2.parquet"))
+    jobs.update_delay_by_hour(spark, landing, out, checkpoint)
+    assert_same_rows(jobs.current_delay_by_hour(spark, out), reports.delay_by_hour(spark, small_dir).collect())
