@@ -72,40 +72,60 @@ def stream_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_delay_by_hour(spark, f"{root}/out")
 
 
-def stream_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flights, cancellations and cancelled share per carrier, kept up to date from a stream."""
-    root = fresh_folder(spark, "stream-cancel")
+def update_cancellation_rate(spark: SparkSession, data_dir: str, out: str, checkpoint: str) -> None:
+    """Fold newly arrived flight files into the running per-carrier counts."""
     flights = runner.stream_table(spark, data_dir, "ontime")
     _running_aggregate(flights, ["UniqueCarrier"],
                        [F.count(F.lit(1)).alias("nb_flights"),
-                        F.sum("Cancelled").cast("bigint").alias("nb_cancelled")],
-                       f"{root}/out", f"{root}/checkpoint")
-    batches = runner.read_batches(spark, f"{root}/out",
+                        F.sum("Cancelled").cast("bigint").alias("nb_cancelled")], out, checkpoint)
+
+
+def current_cancellation_rate(spark: SparkSession, out: str) -> DataFrame:
+    """Per-carrier flights, cancellations and cancelled share as of the last micro-batch."""
+    batches = runner.read_batches(spark, out,
                                   _schema("UniqueCarrier string, nb_flights bigint, nb_cancelled bigint"))
     latest = runner.latest_per_key(batches, ["UniqueCarrier"])
     return latest.select("UniqueCarrier", "nb_flights", "nb_cancelled",
                          percent(F.col("nb_cancelled"), F.col("nb_flights")).alias("avg_cancel"))
 
 
-def stream_requests_per_hour(spark: SparkSession, data_dir: str, lateness: str = "6 hours") -> DataFrame:
-    """Requests per service and arrival hour, counted from the request log as a stream.
+def stream_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, cancellations and cancelled share per carrier, kept up to date from a stream."""
+    root = fresh_folder(spark, "stream-cancel")
+    update_cancellation_rate(spark, data_dir, f"{root}/out", f"{root}/checkpoint")
+    return current_cancellation_rate(spark, f"{root}/out")
+
+
+def update_requests_per_hour(spark: SparkSession, data_dir: str, out: str, checkpoint: str,
+                             lateness: str = "6 hours") -> None:
+    """Fold newly arrived request-log files into the counts per service and hour.
 
     The watermark trails the newest arrival by ``lateness``: rows up to that
     late still count in their own hour, and hours older than the watermark
     leave the state, so it stays bounded.
     """
-    root = fresh_folder(spark, "stream-requests")
     requests = runner.stream_table(spark, data_dir, "lookup_requests").withWatermark("received_at", lateness)
     _running_aggregate(requests, [F.lower("service").alias("service"),
                                   F.window("received_at", "1 hour").alias("w")],
-                       [F.count(F.lit(1)).alias("n_rows")], f"{root}/out", f"{root}/checkpoint")
+                       [F.count(F.lit(1)).alias("n_rows")], out, checkpoint)
+
+
+def current_requests_per_hour(spark: SparkSession, out: str) -> DataFrame:
+    """Requests per service and hour as of the last finished micro-batch."""
     schema = _schema("service string, w struct<start:timestamp,end:timestamp>, n_rows bigint")
-    batches = runner.read_batches(spark, f"{root}/out", schema)
+    batches = runner.read_batches(spark, out, schema)
     latest = runner.latest_per_key(batches.select("service", F.col("w.start").alias("hour"),
                                                   "n_rows", "batch_id"), ["service", "hour"])
     return latest.select("service", "hour", "n_rows")
 
 
+def stream_requests_per_hour(spark: SparkSession, data_dir: str, lateness: str = "6 hours") -> DataFrame:
+    """Requests per service and arrival hour, counted from the request log as a stream."""
+    root = fresh_folder(spark, "stream-requests")
+    update_requests_per_hour(spark, data_dir, f"{root}/out", f"{root}/checkpoint", lateness)
+    return current_requests_per_hour(spark, f"{root}/out")
+
+
 # --------------------------------------------------------------------------- lookup services
 
 def _answer_new_requests(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
