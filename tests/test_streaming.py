@@ -89,3 +89,24 @@ def test_restart_counts_each_flight_once(spark, small_dir):
     os.symlink(f"{split}/b/{files['b']}", os.path.join(landing, "ontime-2.parquet"))
     jobs.update_delay_by_hour(spark, landing, out, checkpoint)
     assert_same_rows(jobs.current_delay_by_hour(spark, out), reports.delay_by_hour(spark, small_dir).collect())
+
+
+def test_ingest_restart_loads_each_line_once(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="stream-ingest-restart-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    lines = spark.read.parquet(f"{small_dir}/landing_lines.parquet")
+    split = os.path.join(work, "split")
+    lines.where("path < 'landing/flights/2019/m06'").coalesce(1).write.parquet(f"{split}/a")
+    lines.where("NOT path < 'landing/flights/2019/m06'").coalesce(1).write.parquet(f"{split}/b")
+    files = {p: [f for f in os.listdir(f"{split}/{p}") if f.endswith(".parquet")][0] for p in ("a", "b")}
+    out = {k: os.path.join(work, k) for k in ("flights", "quarantine", "checkpoint")}
+    os.symlink(f"{split}/a/{files['a']}", os.path.join(landing, "landing_lines-1.parquet"))
+    jobs.ingest_flight_lines(spark, landing, out["flights"], out["quarantine"], out["checkpoint"])
+    os.symlink(f"{split}/b/{files['b']}", os.path.join(landing, "landing_lines-2.parquet"))
+    jobs.ingest_flight_lines(spark, landing, out["flights"], out["quarantine"], out["checkpoint"])
+    jobs.ingest_flight_lines(spark, landing, out["flights"], out["quarantine"], out["checkpoint"])
+    assert_same_rows(spark.read.parquet(out["flights"]),
+                     ingest.parse_flight_rows(spark.read.parquet(f"{small_dir}/landing_lines.parquet")).collect())
+    assert_same_rows(spark.read.parquet(out["quarantine"]),
+                     ingest.quarantine_flight_lines(spark, small_dir).collect())
