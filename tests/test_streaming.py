@@ -110,3 +110,23 @@ def test_ingest_restart_loads_each_line_once(spark, small_dir):
                      ingest.parse_flight_rows(spark.read.parquet(f"{small_dir}/landing_lines.parquet")).collect())
     assert_same_rows(spark.read.parquet(out["quarantine"]),
                      ingest.quarantine_flight_lines(spark, small_dir).collect())
+
+
+def test_flight_service_restart_answers_each_request_once(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="stream-flight-restart-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    for name in ("airports.parquet", "ontime.parquet"):
+        os.symlink(f"{small_dir}/{name}", os.path.join(landing, name))
+    part1, part2 = _split_requests(spark, small_dir, os.path.join(work, "split"))
+    routes = os.path.join(work, "routes")
+    lookups.distinct_routes(spark.read.parquet(f"{small_dir}/ontime.parquet")).write.parquet(routes)
+    out, checkpoint = os.path.join(work, "answers"), os.path.join(work, "checkpoint")
+    os.symlink(part1, os.path.join(landing, "lookup_requests-1.parquet"))
+    jobs.serve_flight_requests(spark, landing, routes, out, checkpoint)
+    os.symlink(part2, os.path.join(landing, "lookup_requests-2.parquet"))
+    os.symlink(part1, os.path.join(landing, "lookup_requests-3-retries.parquet"))
+    jobs.serve_flight_requests(spark, landing, routes, out, checkpoint)
+    answers = spark.read.parquet(out).drop("batch_id")
+    assert answers.count() == answers.select("request_id").distinct().count()
+    assert_same_rows(answers, lookups.flight_lookup_service(spark, small_dir).collect())
