@@ -48,8 +48,10 @@ def read_airports_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Text files (plain or compressed) as rows of ``path`` and ``value``, one per line.
 
-    Large files are split between tasks.  A missing path fails with an error
-    that names it, before any job starts.
+    Large files are split between tasks.  Lines end at a line feed only, so a
+    carriage return left by CRLF files stays in the value for the parser to
+    handle.  A missing path fails with an error that names it, before any job
+    starts.
     """
     paths = [path] if isinstance(path, str) else list(path)
     jvm = spark.sparkContext._jvm
@@ -58,4 +60,5 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         hpath = jvm.org.apache.hadoop.fs.Path(p)
         if not hpath.getFileSystem(conf).globStatus(hpath):
             raise FileNotFoundError(f"no such file or folder: {p}")
-    return spark.read.text(paths).select(F.input_file_name().alias("path"), "value")
+    return spark.read.option("lineSep", "\n").text(paths).select(
+        F.input_file_name().alias("path"), "value")
