@@ -46,8 +46,10 @@ def stream_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def _running_aggregate(stream: DataFrame, keys: list, aggs: list, out: str, checkpoint: str) -> None:
     """Keep an aggregate up to date; each batch writes the keys it changed."""
     agg = stream.groupBy(*keys).agg(*aggs)
+    # The keys are few (hours, carriers), so the state needs one partition per core at most.
+    parts = stream.sparkSession.sparkContext.defaultParallelism
     runner.each_batch(agg, lambda df, batch_id: runner.write_batch(df, out, batch_id), checkpoint,
-                      output_mode="update")
+                      output_mode="update", state_partitions=parts)
 
 
 def update_delay_by_hour(spark: SparkSession, data_dir: str, out: str, checkpoint: str) -> None:

@@ -36,9 +36,23 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
-def run_to_end(writer) -> None:
-    """Start a configured stream writer, process everything available, stop."""
-    query = writer.trigger(availableNow=True).start()
+def run_to_end(writer, spark: SparkSession | None = None, state_partitions: int | None = None) -> None:
+    """Start a configured stream writer, process everything available, stop.
+
+    ``state_partitions`` fixes the number of partitions of the query's state
+    when its checkpoint is created (Spark reads it from the session at start
+    and keeps it for the life of the checkpoint); small keyed states such as
+    per-hour counts need far fewer than a batch shuffle.
+    """
+    previous = None
+    if spark is not None and state_partitions:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
@@ -51,10 +65,10 @@ def append_files(stream: DataFrame, out: str, checkpoint: str, fmt: str = "parqu
 
 
 def each_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-               output_mode: str = "append") -> None:
+               output_mode: str = "append", state_partitions: int | None = None) -> None:
     """Run ``handler(batch, batch_id)`` for every micro-batch until the input is drained."""
     run_to_end(stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-               .outputMode(output_mode))
+               .outputMode(output_mode), stream.sparkSession, state_partitions)
 
 
 def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
