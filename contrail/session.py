@@ -42,24 +42,24 @@ def build_session(master: str = "local[*]", app_name: str = "contrail",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and job tables.
 
-    It is the folder the session names in ``spark.checkpoint.dir``.  When that
-    setting is missing and Spark runs in local mode, a new folder is made and
-    set; a cluster session without the setting is an error, because a folder on
-    one machine is not visible to the executors.
+    It is the folder the session names in ``spark.checkpoint.dir``, or else the
+    checkpoint folder its context already has.  In local mode without either, a
+    new folder is made; a cluster session without the setting is an error,
+    because a folder on one machine is not visible to the executors.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if context.getCheckpointDir():
+        return context.getCheckpointDir().rstrip("/")
+    if not context.master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder on shared storage; "
             "checkpoints and stream state must survive a lost executor")
-    root = tempfile.mkdtemp(prefix="contrail-work-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="contrail-work-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
