@@ -7,9 +7,10 @@ The work is linear in the texts and in the number of different word sets:
    with equal sets are one class from here on, however many copies there are.
 2. Classes that agree on all minima of a band meet in a bucket.  Every member is
    compared with the bucket's smallest member only, on the full shingle sets.
-3. Classes that still lie in different components although they share a bucket
-   are compared with each other by signature, in blocks, and verified on full sets.
-   So no link inside a bucket is lost, and no bucket is expanded into all pairs.
+3. Where a bucket still holds several components, the members outside its largest
+   component are compared with all others, by signature and then on full sets, in
+   blocks of bounded size.  Only links that join components come out.  So no link
+   inside a bucket is lost, and no bucket is expanded into pairs.
 4. Verified links become components by large-star and small-star rounds.
 
 Two documents with a similarity of 0.8 share no bucket with a probability of
@@ -34,8 +35,8 @@ _rng = np.random.default_rng(11)
 FACTORS = _rng.integers(1, 2**31, (BANDS * BAND_ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 TERMS = _rng.integers(0, 2**32, (BANDS * BAND_ROWS, 1), dtype=np.uint32)
 BAND_FACTORS = _rng.integers(1, 2**63, (1, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: Members of one bucket that a single comparison block holds.
-BLOCK = 512
+#: About as many members of one bucket as a single comparison block holds on either side.
+BLOCK = 4096
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -106,19 +107,21 @@ def _candidate_sets(documents: DataFrame, wanted: DataFrame, words: int) -> Data
     return chosen.mapInArrow(sets, "set_id binary, shingles binary")
 
 
+def similar(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    """Whether two sorted shingle sets share at least ``percent`` of their union."""
+    if 100 * min(len(one), len(two)) < percent * max(len(one), len(two)):
+        return False
+    both = np.sort(np.concatenate([one, two]), kind="stable")
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * shared >= percent * (len(one) + len(two) - shared)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The node pairs ``a``, ``b`` whose full sets share at least ``percent`` of their union."""
+    """The node pairs ``a``, ``b`` whose full sets are similar."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
-            for one, two in zip(batch.column("left_set"), batch.column("right_set")):
-                one, two = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, two))
-                if 100 * min(len(one), len(two)) < percent * max(len(one), len(two)):
-                    kept.append(False)
-                    continue
-                both = np.sort(np.concatenate([one, two]), kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                kept.append(100 * shared >= percent * (len(one) + len(two) - shared))
+            kept = [similar(np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(two.as_buffer(), np.uint64), percent)
+                    for one, two in zip(batch.column("left_set"), batch.column("right_set"))]
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     return (pairs
@@ -127,39 +130,54 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "left_set", "right_set").mapInArrow(check, "a long, b long"))
 
 
-def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of bucket members in different components that look similar by signature.
+def _joining_links(labelled: DataFrame, details: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between components that meet in a bucket.
 
-    A bucket is cut into blocks of about ``BLOCK`` members, and each pair of
-    blocks is one group, so no task holds a whole large bucket.
+    ``labelled`` has ``band``, ``bucket``, ``node``, ``set_id`` and ``component``;
+    ``details`` has the signature, bands and shingles of every set.
     """
-    least = BANDS * BAND_ROWS * (percent / 100 - 0.15)
+    least = BANDS * BAND_ROWS * (percent / 100 - 0.12)
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
-        component = group.column("component").to_numpy()
-        block = group.column("block").to_numpy()
+        band, node = group.column("band")[0].as_py(), group.column("node").to_numpy()
+        part = np.unique(group.column("component").to_numpy(), return_inverse=True)[1]
+        outside = group.column("outside").to_numpy(zero_copy_only=False)
         signature = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(len(group), -1)
-        left, right = [], []
-        first, second = (np.flatnonzero(block == group.column(c)[0].as_py()) for c in ("low", "high"))
-        crossed = group.column("low")[0].as_py() != group.column("high")[0].as_py()
-        for i in first.tolist():
-            alike = (signature[second] == signature[i]).sum(axis=1) >= least
-            match = second[alike & (component[second] != component[i]) & ((second > i) | crossed)]
-            left.extend([i] * len(match))
-            right.extend(match.tolist())
-        nodes, ids = group.column("node"), group.column("set_id")
-        left, right = pa.array(left, pa.int64()), pa.array(right, pa.int64())
-        return pa.table({"a": nodes.take(left), "a_set": ids.take(left), "b": nodes.take(right), "b_set": ids.take(right)},
-                        schema=pa.schema([("a", pa.int64()), ("a_set", pa.binary()), ("b", pa.int64()), ("b_set", pa.binary())]))
-
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    spread = (members.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
-    return (spread.groupBy("band", "bucket", "low", "high")
-            .applyInArrow(compare, "a long, a_set binary, b long, b_set binary")
-            .where("a <> b").dropDuplicates(["a_set", "b_set"]))
+        bands = group.column("bands").combine_chunks().flatten().to_numpy().reshape(len(group), -1)[:, :band]
+        shingles = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("shingles")]
+        others, left, right = np.flatnonzero(~outside), [], []
+        for i in np.flatnonzero(outside).tolist():
+            apart = others[part[others] != part[i]]
+            # A pair that already met in an earlier band is compared there.
+            apart = apart[~(bands[apart] == bands[i]).any(axis=1)]
+            alike = (signature[apart] == signature[i]).sum(axis=1)
+            for j in apart[np.argsort(-alike, kind="stable")[:np.count_nonzero(alike >= least)]].tolist():
+                if part[i] != part[j] and similar(shingles[i], shingles[j], percent):
+                    part[part == part[j]] = part[i]
+                    left.append(node[i])
+                    right.append(node[j])
+        return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
+
+    key = ["band", "bucket"]
+    parts = labelled.groupBy(*key, "component").agg(F.count("*").alias("size"))
+    mixed = (parts.groupBy(*key)
+             .agg(F.sum("size").alias("members"), F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("parts"))
+             .where("parts > 1")
+             .select(*key, F.col("main.component").alias("main"), F.ceil(F.col("members") / BLOCK).cast("int").alias("all_blocks"),
+                     F.ceil((F.col("members") - F.col("main.size")) / BLOCK).cast("int").alias("outside_blocks")))
+    members = labelled.join(mixed, key)
+    place = F.xxhash64("set_id")
+    inner = (members.withColumn("outside", F.lit(False))
+             .withColumn("all_block", F.pmod(place, "all_blocks").cast("int"))
+             .withColumn("outside_block", F.explode(F.sequence(F.lit(0), F.col("outside_blocks") - 1))))
+    outer = (members.where("component <> main").withColumn("outside", F.lit(True))
+             .withColumn("all_block", F.explode(F.sequence(F.lit(0), F.col("all_blocks") - 1)))
+             .withColumn("outside_block", F.pmod(place, "outside_blocks").cast("int")))
+    return (inner.unionByName(outer)
+            .select(*key, "all_block", "outside_block", "outside", "node", "component", "set_id")
+            .join(details, "set_id")
+            .groupBy(*key, "all_block", "outside_block").applyInArrow(compare, "a long, b long"))
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -195,15 +213,10 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     links = scratch.table(_verified(stars, sets, percent).union(same_id), "verified-links")
     labels = scratch.table(connected_components(links), "first-components")
 
-    labelled = (bucketed.where("members > 2").join(labels, "node", "left")
-                .withColumn("component", F.coalesce("component", "node")))
-    unsettled = (labelled.groupBy("band", "bucket")
-                 .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low < high").select("band", "bucket"))
-    members = (labelled.join(unsettled, ["band", "bucket"])
-               .select("band", "bucket", "members", "node", "set_id", "component")
-               .join(classes.select("set_id", "signature"), "set_id"))
-    more = _verified(_open_pairs(members, percent), sets, percent)
+    labelled = scratch.table(
+        bucketed.where("members > 2").join(labels, "node", "left")
+        .select("band", "bucket", "node", "set_id", F.coalesce("component", "node").alias("component")), "labelled-buckets")
+    more = _joining_links(labelled, classes.select("set_id", "signature", "bands").join(sets, "set_id"), percent)
     labels = connected_components(links.union(more))
 
     nodes = classes.select("set_id", "node").join(labels, "node", "left").select(
