@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import near_duplicates, quality_classifier
+from contrail.llm import decontamination, near_duplicates, quality_classifier, source_mix, url_filter
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,3 +32,28 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose sets of two-word shingles overlap by 80 percent or more."""
     groups = near_duplicates.near_duplicate_groups(_read(spark, data_dir, "documents"), words=2, percent=80)
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def source_mix_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of all sources, at weights 3, 1, 2 in turn, takes of every document."""
+    mix = source_mix.mix_sources(_read(spark, data_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2.0)
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken")
+
+
+URL_RULES = (
+    url_filter.Rule("allow", "org"), url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"), url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return url_filter.judge_urls(_read(spark, data_dir, "pages"), URL_RULES)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document shares with the benchmark items, in runs of ten words."""
+    overlap = decontamination.benchmark_overlap(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+    return overlap.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "n_near")
