@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import decontamination, near_duplicates, quality_classifier, source_mix, url_filter
+from contrail.llm import decontamination, line_dedup, near_duplicates, quality_classifier, source_mix, token_files, url_filter
+from contrail.session import fresh_folder
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +61,21 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "n_near")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once lines that an earlier one has are dropped."""
+    cleaned = line_dedup.drop_repeated_lines(_read(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def word_tokenizer() -> str:
+    """The tokenizer definition from the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+
+
+def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files and read back where each begins and what it holds."""
+    folder = fresh_folder(spark, "token-files")
+    token_files.write_token_files(_read(spark, data_dir, "documents"), word_tokenizer(), folder)
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
