@@ -8,7 +8,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import decontamination, line_dedup, near_duplicates, quality_classifier, source_mix, token_files, url_filter
+from contrail.llm import (
+    decontamination, license_scan, line_dedup, masked_lm, near_duplicates, quality_classifier, quality_rules, source_mix,
+    token_files, url_filter)
 from contrail.session import fresh_folder
 
 
@@ -79,3 +81,25 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "token-files")
     token_files.write_token_files(_read(spark, data_dir, "documents"), word_tokenizer(), folder)
     return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def word_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How usual the words of every document are between their neighbours, by a network fitted on all documents."""
+    documents = _read(spark, data_dir, "documents")
+    return masked_lm.score_documents(documents, masked_lm.train_masked_model(documents))
+
+
+LICENCE_PHRASES = (
+    license_scan.Template("mit", "under the mit license", exact=True),
+    license_scan.Template("apache-2", "apache license version 2", exact=True),
+    license_scan.Template("cc-by-nc", "cc by nc", exact=True))
+
+
+def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that documents name or quote."""
+    return license_scan.scan_licences(_read(spark, data_dir, "documents"), LICENCE_PHRASES)
+
+
+def cleaning_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document and whether enough of it is left after line cleaning."""
+    return quality_rules.judge_documents(_read(spark, data_dir, "documents"))
