@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.word_arrays import LOWER, NOT_SPACE, span_hashes, text_chunks, word_spans
+from contrail.session import work_root
 
 GROUPS = 64
 WORD_IDS = GROUPS * GROUPS
@@ -42,15 +43,24 @@ class MaskedModel:
     weights: dict[str, np.ndarray]
 
     @staticmethod
-    def new(known: list[int], dim: int = 16, seed: int = 17) -> MaskedModel:
-        """An untrained network for the given word hashes, commonest first."""
+    def new(known: list[int], times: list[int], other: int = 0, dim: int = 16, seed: int = 17) -> MaskedModel:
+        """An untrained network for the given word hashes, commonest first.
+
+        ``times`` says how often each occurs and ``other`` how often all other words
+        do, so the network starts from the plain frequencies.
+        """
         rng = np.random.default_rng(seed)
+        share = np.full(WORD_IDS, 0.5 + other / (WORD_IDS - OWN_IDS))
+        share[:OWN_IDS] = 0.5
+        share[:len(times)] += times
+        share = share.reshape(GROUPS, GROUPS)
+        in_group = share.sum(axis=1, keepdims=True)
         order = np.argsort(np.array(known, np.uint64))
         return MaskedModel(np.array(known, np.uint64)[order], order, {
             "left": rng.normal(0, 0.1, (WORD_IDS + 1, dim)).astype(np.float32),
             "right": rng.normal(0, 0.1, (WORD_IDS + 1, dim)).astype(np.float32),
-            "group": np.zeros((dim, GROUPS), np.float32), "group_bias": np.zeros((1, GROUPS), np.float32),
-            "member": np.zeros((dim, GROUPS), np.float32), "member_bias": np.zeros((GROUPS, GROUPS), np.float32)})
+            "group": np.zeros((dim, GROUPS), np.float32), "group_bias": np.log(in_group / share.sum()).T.astype(np.float32),
+            "member": np.zeros((dim, GROUPS), np.float32), "member_bias": np.log(share / in_group).astype(np.float32)})
 
     def word_ids(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For groups of texts: ids with ``REACH`` outside marks around every text, and the number of words of each."""
@@ -99,7 +109,7 @@ class MaskedModel:
                 error = np.exp(logits - logits.max(axis=1, keepdims=True))
                 error /= error.sum(axis=1, keepdims=True)
                 error[np.arange(len(at)), target] -= 1
-                errors.append(error * np.float32(rate / 16))
+                errors.append(error * np.float32(rate))
             back = (errors[0] @ w["group"].T + errors[1] @ w["member"].T) * (1 - hidden * hidden)
             for name, error in zip(("group", "member"), errors):
                 w[name] -= hidden.T @ error
@@ -125,15 +135,18 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
 
 
-def train_masked_model(documents: DataFrame, rounds: int = 2, stride: int = 8, rate: float = 1.0) -> MaskedModel:
+def train_masked_model(documents: DataFrame, rounds: int = 2, stride: int = 8, rate: float = 0.01) -> MaskedModel:
     """Fit the network on all documents.
 
     Each round trains on every ``stride``-th word of every text, another one each
     time.  The averaged weights, whose number is fixed, pass through the driver
     between rounds; texts, counts and the copies of the tasks do not.
     """
-    top = word_counts(documents).orderBy(F.desc("times"), "word").limit(OWN_IDS).collect()
-    model = MaskedModel.new([r.word % 2**64 for r in top])
+    work_root(documents.sparkSession)
+    counts = word_counts(documents).checkpoint()
+    top = counts.orderBy(F.desc("times"), "word").limit(OWN_IDS).collect()
+    every = counts.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
+    model = MaskedModel.new([r.word % 2**64 for r in top], [r.times for r in top], every - sum(r.times for r in top))
     names, shapes = list(model.weights), [w.shape for w in model.weights.values()]
     for turn in range(rounds):
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,13 +23,18 @@ def _held_out() -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels outside the held-out fifth."""
+    return _read(spark, data_dir, "labels").where(~_held_out())
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality by a model fitted on labels outside the held-out fifth.
 
     A missing id counts as held out.
     """
     documents = _read(spark, data_dir, "documents")
-    model = quality_classifier.train_quality_model(documents, _read(spark, data_dir, "labels").where(~_held_out()))
+    model = quality_classifier.train_quality_model(documents, training_labels(spark, data_dir))
     return quality_classifier.score_quality(documents, model).select(
         "doc_id", _held_out().alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
 
