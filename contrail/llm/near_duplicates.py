@@ -6,7 +6,7 @@ The work is linear in the texts and in the number of different word sets:
    universal hashes over its shingles, and an id of its shingle set.  Documents
    with equal sets are one class from here on, however many copies there are.
 2. Classes that agree on all minima of a band meet in a bucket.  Every member is
-   compared with the bucket's smallest member only, on the full shingle sets.
+   compared with one of them only, on the full shingle sets.
 3. Where a bucket still holds several components, the members outside its largest
    component are compared with all others, by signature and then on full sets, in
    blocks of bounded size.  Only links that join components come out.  So no link
@@ -34,7 +34,7 @@ BANDS, BAND_ROWS = 32, 6
 _rng = np.random.default_rng(11)
 FACTORS = _rng.integers(1, 2**31, (BANDS * BAND_ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 TERMS = _rng.integers(0, 2**32, (BANDS * BAND_ROWS, 1), dtype=np.uint32)
-BAND_FACTORS = _rng.integers(1, 2**63, (1, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BAND_FACTORS = _rng.integers(1, 2**63, (BANDS, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: About as many members of one bucket as a single comparison block holds on either side.
 BLOCK = 4096
 
@@ -103,7 +103,9 @@ def _candidate_sets(documents: DataFrame, wanted: DataFrame, words: int) -> Data
                 [pa.array(map(set_id, found), pa.binary()), pa.array([s.tobytes() for s in found], pa.binary())],
                 ["set_id", "shingles"])
 
-    chosen = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi")
+    # Hashing the ids of a partition lets the texts stream by unsorted.
+    chosen = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
+        wanted.hint("shuffle_hash"), "doc_id", "left_semi")
     return chosen.mapInArrow(sets, "set_id binary, shingles binary")
 
 
@@ -133,18 +135,19 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _joining_links(labelled: DataFrame, details: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between components that meet in a bucket.
 
-    ``labelled`` has ``band``, ``bucket``, ``node``, ``set_id`` and ``component``;
-    ``details`` has the signature, bands and shingles of every set.
+    ``labelled`` has ``bucket``, ``node``, ``set_id`` and ``component``; ``details`` has
+    the signature, bands and shingles of every set.
     """
     least = BANDS * BAND_ROWS * (percent / 100 - 0.12)
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
-        band, node = group.column("band")[0].as_py(), group.column("node").to_numpy()
+        node = group.column("node").to_numpy()
         part = np.unique(group.column("component").to_numpy(), return_inverse=True)[1]
         outside = group.column("outside").to_numpy(zero_copy_only=False)
         signature = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(len(group), -1)
-        bands = group.column("bands").combine_chunks().flatten().to_numpy().reshape(len(group), -1)[:, :band]
+        bands = group.column("bands").combine_chunks().flatten().to_numpy().reshape(len(group), -1)
+        bands = bands[:, :np.flatnonzero(bands[0] == group.column("bucket")[0].as_py())[0]]
         shingles = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("shingles")]
         others, left, right = np.flatnonzero(~outside), [], []
         for i in np.flatnonzero(outside).tolist():
@@ -159,14 +162,13 @@ def _joining_links(labelled: DataFrame, details: DataFrame, percent: int) -> Dat
                     right.append(node[j])
         return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
 
-    key = ["band", "bucket"]
-    parts = labelled.groupBy(*key, "component").agg(F.count("*").alias("size"))
-    mixed = (parts.groupBy(*key)
+    parts = labelled.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    mixed = (parts.groupBy("bucket")
              .agg(F.sum("size").alias("members"), F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("parts"))
              .where("parts > 1")
-             .select(*key, F.col("main.component").alias("main"), F.ceil(F.col("members") / BLOCK).cast("int").alias("all_blocks"),
+             .select("bucket", F.col("main.component").alias("main"), F.ceil(F.col("members") / BLOCK).cast("int").alias("all_blocks"),
                      F.ceil((F.col("members") - F.col("main.size")) / BLOCK).cast("int").alias("outside_blocks")))
-    members = labelled.join(mixed, key)
+    members = labelled.join(mixed, "bucket")
     place = F.xxhash64("set_id")
     inner = (members.withColumn("outside", F.lit(False))
              .withColumn("all_block", F.pmod(place, "all_blocks").cast("int"))
@@ -175,9 +177,9 @@ def _joining_links(labelled: DataFrame, details: DataFrame, percent: int) -> Dat
              .withColumn("all_block", F.explode(F.sequence(F.lit(0), F.col("all_blocks") - 1)))
              .withColumn("outside_block", F.pmod(place, "outside_blocks").cast("int")))
     return (inner.unionByName(outer)
-            .select(*key, "all_block", "outside_block", "outside", "node", "component", "set_id")
+            .select("bucket", "all_block", "outside_block", "outside", "node", "component", "set_id")
             .join(details, "set_id")
-            .groupBy(*key, "all_block", "outside_block").applyInArrow(compare, "a long, b long"))
+            .groupBy("bucket", "all_block", "outside_block").applyInArrow(compare, "a long, b long"))
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -196,17 +198,20 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
         signed.where("set_id is not null and doc_id is not null").groupBy("set_id")
         .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("signature").alias("signature")),
         "shingle-classes")
-    in_bands = classes.select("node", "set_id", F.posexplode("bands").alias("band", "bucket"))
-    shared = (in_bands.groupBy("band", "bucket")
-              .agg(F.count("*").alias("members"), F.min(F.struct("node", "set_id")).alias("head"))
-              .where("members > 1"))
-    bucketed = scratch.table(in_bands.join(shared, ["band", "bucket"]), "shared-buckets")
+    # Buckets only carry a short class number, which is resolved for classes that meet another one.
+    short = F.xxhash64("set_id")
+    in_bands = classes.select(short.alias("class"), F.explode("bands").alias("bucket"))
+    shared = in_bands.groupBy("bucket").agg(F.count("*").alias("members"), F.min("class").alias("head")).where("members > 1")
+    bucketed = scratch.table(in_bands.join(shared, "bucket"), "shared-buckets")
+    met = scratch.table(
+        classes.select(short.alias("class"), "node", "set_id").join(bucketed.select("class").distinct(), "class"), "met-classes")
     sets = scratch.table(
-        _candidate_sets(documents, bucketed.select(F.col("node").alias("doc_id")).distinct(), words)
-        .dropDuplicates(["set_id"]), "candidate-sets")
-    stars = (bucketed.where("set_id <> head.set_id")
-             .select(F.col("head.node").alias("a"), F.col("head.set_id").alias("a_set"),
-                     F.col("node").alias("b"), F.col("set_id").alias("b_set")).dropDuplicates(["a_set", "b_set"]))
+        _candidate_sets(documents, met.select(F.col("node").alias("doc_id")).distinct(), words).dropDuplicates(["set_id"]),
+        "candidate-sets")
+    stars = (bucketed.where("class <> head").select("head", "class").distinct()
+             .join(met.select("class", F.col("node").alias("b"), F.col("set_id").alias("b_set")), "class")
+             .join(met.select(F.col("class").alias("head"), F.col("node").alias("a"), F.col("set_id").alias("a_set")), "head")
+             .select("a", "a_set", "b", "b_set"))
     carried = signed.select("doc_id", "set_id").join(classes.select("set_id", "node"), "set_id").select("doc_id", "node").distinct()
     repeated = carried.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b")
     same_id = carried.join(repeated.select("doc_id", "a"), "doc_id").select("a", F.col("node").alias("b"))
@@ -214,8 +219,9 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     labels = scratch.table(connected_components(links), "first-components")
 
     labelled = scratch.table(
-        bucketed.where("members > 2").join(labels, "node", "left")
-        .select("band", "bucket", "node", "set_id", F.coalesce("component", "node").alias("component")), "labelled-buckets")
+        bucketed.where("members > 2").select("bucket", "class")
+        .join(met.join(labels, "node", "left").select("class", "node", "set_id", F.coalesce("component", "node").alias("component")), "class")
+        .drop("class"), "labelled-buckets")
     more = _joining_links(labelled, classes.select("set_id", "signature", "bands").join(sets, "set_id"), percent)
     labels = connected_components(links.union(more))
 
