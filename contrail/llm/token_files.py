@@ -12,6 +12,7 @@ a small one, ``ranks``.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -62,16 +63,21 @@ class WordwiseEncoder:
 
     Only for tokenizers that lower-case, drop white space and never join a letter
     with a sign; others get whole texts.  A text that contains one of the
-    tokenizer's special tokens is always encoded whole.
+    tokenizer's special tokens is always encoded whole.  Pieces of the letters a-z
+    need no normalizing or splitting, so they go to the tokenizer's model directly.
     """
 
     def __init__(self, tokenizer_json: str):
+        # Spark runs one task per core already; set before the library starts its threads.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         parts = [i for part in ("ab", ",", "c", "d'e") for i in self._encode([part])[0]]
-        self.wordwise = self._encode(["Ab,c \n d'E"])[0] == parts
+        self.model = self.tokenizer.model
+        self.wordwise = (self._encode(["Ab,c \n d'E"])[0] == parts
+                         and [token.id for token in self.model.tokenize("ab")] == self._encode(["ab"])[0])
         self._forget()
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
@@ -79,15 +85,25 @@ class WordwiseEncoder:
 
     def _forget(self) -> None:
         self.known: dict[int, int] = {}
-        self.begin, self.length, self.ids = (np.zeros(0, np.int64) for _ in range(3))
-
-    def _learn(self, hashes: list[int], pieces: list[str]) -> None:
-        encoded = self._encode(pieces)
-        length = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        self.begin, self.length, self.ids = (np.zeros(0, np.int32) for _ in range(3))
+
+    def _learn(self, hashes: list[int], pieces: list[bytes]) -> None:
+        encoded: list[list[int]] = [[]] * len(pieces)
+        other = []
+        for i, piece in enumerate(pieces):
+            if piece.isalpha():
+                encoded[i] = [token.id for token in self.model.tokenize(piece.decode())]
+            else:
+                other.append(i)
+        for i in range(0, len(other), 4096):
+            part = other[i:i + 4096]
+            for place, ids in zip(part, self._encode([pieces[j].decode() for j in part])):
+                encoded[place] = ids
+        length = np.fromiter(map(len, encoded), np.int32, len(encoded))
         self.known.update(zip(hashes, range(len(self.begin), len(self.begin) + len(hashes))))
-        self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(length) - length])
+        self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(length, dtype=np.int32) - length])
         self.length = np.concatenate([self.length, length])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for e in encoded for i in e), np.int64, int(length.sum()))])
+        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in encoded for i in ids), np.int32, int(length.sum()))])
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of every text in turn; a null text has none."""
@@ -114,8 +130,8 @@ class WordwiseEncoder:
                 lowered = data.tobytes()
                 at = first[new]
                 self._learn([keys[i] for i in new],
-                            [lowered[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
-            piece = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[piece]
+                            [lowered[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+            piece = np.fromiter(map(self.known.__getitem__, keys), np.int32, len(keys))[piece]
             length = self.length[piece]
             total = np.concatenate([[0], np.cumsum(length)])
             ids = self.ids[np.repeat(self.begin[piece] - total[:-1], length) + np.arange(total[-1])]
@@ -128,10 +144,13 @@ def _encoded(documents: DataFrame, tokenizer_json: str, end_id: int) -> DataFram
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordwiseEncoder(tokenizer_json)
         for batch in batches:
-            ids = [np.append(i, end_id).astype("<u4") for i in encoder.encode(batch.column("text"))]
-            small = [i.astype("<u2").tobytes() if i.max() < 1 << 16 else i.tobytes() for i in ids]
+            sizes, stored = [], []
+            for ids in encoder.encode(batch.column("text")):
+                ids = np.append(ids, end_id)
+                sizes.append(len(ids))
+                stored.append(ids.astype("<u2" if ids.max() < 1 << 16 else "<u4").tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(len, ids), pa.int64()), pa.array(small, pa.binary())],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(stored, pa.binary())],
                 ["doc_id", "n_tokens", "ids"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
