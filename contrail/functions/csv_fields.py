@@ -52,17 +52,17 @@ def is_int32_text(field: Column) -> Column:
 
 def int32_or_null(field: Column) -> Column:
     """The field's 32-bit integer when it is an optional minus and digits, else null."""
-    return F.when(field.rlike("^-?[0-9]+$"), field.try_cast("int"))
+    return F.when(field.rlike("^-?[0-9]+\\z"), field.try_cast("int"))
 
 
 def int64_or_null(field: Column) -> Column:
     """The field's 64-bit integer when it is an optional minus and digits, else null."""
-    return F.when(field.rlike("^-?[0-9]+$"), field.try_cast("bigint"))
+    return F.when(field.rlike("^-?[0-9]+\\z"), field.try_cast("bigint"))
 
 
 def is_decimal_text(field: Column) -> Column:
     """A plain decimal number: optional minus, digits, optional fraction."""
-    return field.rlike(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+    return field.rlike(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z")
 
 
 def null_if_token(field: Column, token: str | None) -> Column:

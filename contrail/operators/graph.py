@@ -9,6 +9,8 @@ come back to the driver, to decide whether to stop.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bfs_hops(edges: DataFrame, start: str, max_rounds: int = 10_000) -> DataFrame:
+def bfs_hops(edges: DataFrame, start: str) -> DataFrame:
     """Fewest edges from ``start`` to every reachable node: (node, hops).
 
     ``edges`` has columns ``src`` and ``dst``.  Each round expands the
@@ -32,7 +34,7 @@ def bfs_hops(edges: DataFrame, start: str, max_rounds: int = 10_000) -> DataFram
     links = edges.select("src", "dst").distinct()
     reached = materialise(spark.createDataFrame([(start, 0)], "node string, hops int"))
     frontier = reached
-    for hops in range(1, max_rounds + 1):
+    for hops in itertools.count(1):
         step = (frontier.join(links, frontier["node"] == links["src"])
                 .select(F.col("dst").alias("node")).distinct()
                 .join(reached, "node", "left_anti"))
@@ -43,7 +45,7 @@ def bfs_hops(edges: DataFrame, start: str, max_rounds: int = 10_000) -> DataFram
     return reached
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node id of its undirected component.
 
     Labels spread one edge per round (min-label propagation); the loop stops
@@ -53,7 +55,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     links = materialise(links.where(F.col("src") != F.col("dst")))
     labels = materialise(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         offered = links.join(labels, links["src"] == labels["node"]).select(
             F.col("dst").alias("node"), F.col("label"))
         best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
@@ -114,6 +116,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         dangling = stats["dangling"] or 0.0
         if stats["change"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {stats['change']} after {max_rounds} rounds")
     if cached is not None:
         ranks = materialise(ranks)
         cached.unpersist()

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _EXACT = "decimal(38,12)"
+_DIFFERENCE = "decimal(26,9)"
 
 
 def bin_number(value: Column, lo: float, hi: float, bins: int) -> Column:
@@ -23,7 +24,9 @@ def bin_number(value: Column, lo: float, hi: float, bins: int) -> Column:
     """
     v = value.cast(_EXACT)
     lo_d, hi_d = F.lit(str(lo)).cast(_EXACT), F.lit(str(hi)).cast(_EXACT)
-    raw = F.floor((v - lo_d) * F.lit(bins) / (hi_d - lo_d)).cast("int") + 1
+    # Integral division is exact; a decimal quotient would be rounded before its floor.
+    above, width = (v - lo_d).cast(_DIFFERENCE), (hi_d - lo_d).cast(_DIFFERENCE)
+    raw = F.call_function("div", above * F.lit(bins), width).cast("int") + 1
     inside = value.isNotNull() & (v >= lo_d) & (v <= hi_d)
     return F.when(inside, F.least(raw, F.lit(bins)))
 

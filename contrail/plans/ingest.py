@@ -333,8 +333,8 @@ def _type_rank(field: Column) -> Column:
     Null for a missing field.  Most fields need one pattern test: digits are
     then sized by casting; only other text is tested as a decimal.
     """
-    digits = field.rlike("^-?[0-9]+$")
-    decimal = field.rlike(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+    digits = field.rlike("^-?[0-9]+\\z")
+    decimal = field.rlike(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z")
     return (F.when(field.isNull(), F.lit(None))
              .when(digits, F.when(field.try_cast("int").isNotNull(), F.lit(0))
                             .when(field.try_cast("bigint").isNotNull(), F.lit(1))

@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.operators.graph import materialise
 from contrail.plans import ingest
 from contrail.session import fresh_folder
 from contrail.sinks.tables import ensure_database, list_tables, save_table, write_files
@@ -90,7 +91,9 @@ def _apply_upsert(spark: SparkSession, labelled: DataFrame, database: str, name:
 def upsert_airports(spark: SparkSession, data_dir: str, database: str = WAREHOUSE_DB) -> DataFrame:
     """Merge the newer delivered airports file into the airports table by code."""
     target = stored.airports(spark, data_dir)
-    source = ingest.parse_airport_rows(stored.landing_lines(spark, data_dir))
+    lines = stored.landing_lines(spark, data_dir)
+    ingest.check_headers(ingest.file_lines(lines, path=ingest.AIRPORTS_FILE), AIRPORT_NAMES, True)
+    source = ingest.parse_airport_rows(lines)
     return _apply_upsert(spark, upsert_rows(target, source, "iata"), database, "airports",
                          ["state", "airport"], 2)
 
@@ -98,7 +101,9 @@ def upsert_airports(spark: SparkSession, data_dir: str, database: str = WAREHOUS
 def upsert_carriers(spark: SparkSession, data_dir: str, database: str = WAREHOUSE_DB) -> DataFrame:
     """Merge the newer delivered carriers file into the carriers table by code."""
     target = stored.carriers(spark, data_dir)
-    source = ingest.parse_carrier_rows(stored.landing_lines(spark, data_dir))
+    lines = stored.landing_lines(spark, data_dir)
+    ingest.check_headers(ingest.file_lines(lines, path=ingest.CARRIERS_FILE), ["Code", "Description"], True)
+    source = ingest.parse_carrier_rows(lines)
     return _apply_upsert(spark, upsert_rows(target, source, "Code"), database, "carriers", ["Code"], 2)
 
 
@@ -152,6 +157,11 @@ def _months_of(records: DataFrame, most: int = 600) -> Column:
     return cond
 
 
+def _by_month(records: DataFrame, pieces: int = 4) -> DataFrame:
+    """Bring the records of a month together in at most ``pieces`` tasks, so a write makes few files."""
+    return records.repartition("Year", "Month", F.pmod(F.xxhash64("FlightNum", "TailNum", "DayofMonth"), F.lit(pieces)))
+
+
 def apply_flight_delivery(spark: SparkSession, lines: DataFrame, database: str) -> None:
     """Add the records of not-yet-applied delivery files to ``database.flights``.
 
@@ -165,11 +175,17 @@ def apply_flight_delivery(spark: SparkSession, lines: DataFrame, database: str)
     flights, ledger, quarantine = (f"{database}.flights", f"{database}.applied_deliveries",
                                    f"{database}.flights_quarantine")
     delivery = lines.where(F.col("path").startswith(ingest.FLIGHT_PREFIX))
+    ingest.check_headers(ingest.file_lines(delivery, path_prefix=ingest.FLIGHT_PREFIX), ONTIME_NAMES, False)
+    # A file counts as applied while its lines are the same; lines that arrive later bring it back.
+    files = delivery.groupBy("path").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(F.xxhash64("line_no", "value").cast("decimal(38,0)")).alias("lines_hash"))
     if spark.catalog.tableExists(ledger):
-        applied = spark.table(ledger).select("path")
-        delivery = delivery.join(applied, "path", "left_anti")
-    if delivery.isEmpty():
+        files = files.join(spark.table(ledger), ["path", "n_lines", "lines_hash"], "left_anti")
+    files = materialise(files)
+    if files.isEmpty():
         return
+    delivery = delivery.join(files.select("path"), "path", "left_semi")
     classified = ingest.classified_flight_lines(delivery).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         records = ingest.valid_rows(classified).select(*ONTIME_NAMES).distinct()
@@ -180,14 +196,13 @@ def apply_flight_delivery(spark: SparkSession, lines: DataFrame, database: str)
         added = records.join(existing, _same_record(records, existing, ONTIME_NAMES), "left_anti")
         labelled = added.select(*ONTIME_NAMES, F.lit("landing").alias("record_origin"))
         # insertInto matches by position; partition columns come last in the table.
-        labelled.select(*table.columns).write.mode("append").insertInto(flights)
+        _by_month(labelled).select(*table.columns).write.mode("append").insertInto(flights)
         refused = ingest.refused_lines(classified)
         if spark.catalog.tableExists(quarantine):
             refused = refused.join(spark.table(quarantine).select("path", "line_no"), ["path", "line_no"],
                                    "left_anti")
         refused.write.format("parquet").mode("append").saveAsTable(quarantine)
-        files = classified.groupBy("path").agg(F.count(F.lit(1)).alias("n_lines"))
-        files.select("path", "n_lines", F.current_timestamp().alias("applied_at")) \
+        files.select("path", "n_lines", "lines_hash", F.current_timestamp().alias("applied_at")) \
             .write.format("parquet").mode("append").saveAsTable(ledger)
     finally:
         classified.unpersist()
@@ -197,7 +212,7 @@ def start_flights_table(spark: SparkSession, flights: DataFrame, database: str)
     """Create ``database.flights`` from the distinct stored records, partitioned by month."""
     base = flights.select(*ONTIME_NAMES).distinct().select(
         *ONTIME_NAMES, F.lit("ontime").alias("record_origin"))
-    base.write.format("parquet").partitionBy("Year", "Month").mode("overwrite") \
+    _by_month(base).write.format("parquet").partitionBy("Year", "Month").mode("overwrite") \
         .saveAsTable(f"{database}.flights")
 
 
@@ -205,25 +220,20 @@ def incremental_flight_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered flight files into a flights table started from the stored records.
 
     Each call works in a database of its own, starts the table from the
-    distinct stored flights, applies the delivery (twice, to show that a
-    rerun adds nothing) and returns the table.  The table stores where each
-    record came from as ``record_origin``; the result names that column
-    ``origin``, which only a DataFrame can hold beside ``Origin``, since
-    column names in tables and SQL ignore case.
+    distinct stored flights, applies the delivery and returns the table.
+    ``record_origin`` is 'ontime' for stored records and 'landing' for added ones.
     """
     db = ensure_database(spark, f"flight_load_{uuid.uuid4().hex[:10]}")
     start_flights_table(spark, stored.ontime(spark, data_dir), db)
-    lines = stored.landing_lines(spark, data_dir)
-    apply_flight_delivery(spark, lines, db)
-    apply_flight_delivery(spark, lines, db)
-    return spark.table(f"{db}.flights").select(*ONTIME_NAMES, "record_origin").toDF(*ONTIME_NAMES, "origin")
+    apply_flight_delivery(spark, stored.landing_lines(spark, data_dir), db)
+    return spark.table(f"{db}.flights").select(*ONTIME_NAMES, "record_origin")
 
 
 INCREMENTAL_FLIGHT_LOAD_SQL = f"""
 WITH n AS ({ingest.LOAD_FLIGHTS_TABLE_SQL}),
 u AS (SELECT {', '.join(ONTIME_NAMES)}, 'ontime' AS record_origin FROM ontime
       UNION ALL SELECT {', '.join(ONTIME_NAMES)}, 'landing' FROM n)
-SELECT {', '.join(ONTIME_NAMES)}, max(record_origin) AS origin FROM u GROUP BY ALL
+SELECT {', '.join(ONTIME_NAMES)}, max(record_origin) AS record_origin FROM u GROUP BY ALL
 """
 
 

@@ -18,7 +18,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from contrail.sources import stored
 
@@ -27,13 +26,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored table read as a stream of its files, with the declared schema.
 
-    New files named like the table (``<name>*.parquet``) that land in the
-    folder later are picked up by the next micro-batch.
+    Later files named ``<name>-<anything>.parquet`` in the same folder are picked
+    up by the next micro-batch; tables whose names merely begin alike are not.
     """
     reader = spark.readStream.schema(stored.SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}{{,-*}}.parquet")
 
 
 def run_to_end(writer, spark: SparkSession | None = None, state_partitions: int | None = None) -> None:
@@ -77,12 +76,16 @@ def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
-    """All rows written by ``write_batch``, with their ``batch_id``."""
+    """All rows written by ``write_batch``, with their ``batch_id``.
+
+    Before the first batch there is no folder and the result is empty; a folder
+    that exists but cannot be read is an error.
+    """
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(out)
-    except AnalysisException:
+    path = spark._jvm.org.apache.hadoop.fs.Path(out)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(out)
 
 
 def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:

@@ -50,5 +50,15 @@ def test_delivery_applies_once(spark, small_dir):
     merges.apply_flight_delivery(spark, lines, db)
     assert spark.table(f"{db}.flights").count() == first
     assert spark.table(f"{db}.flights_quarantine").count() == quarantined
-    assert spark.table(f"{db}.applied_deliveries").count() == 6 or \
-        spark.table(f"{db}.applied_deliveries").count() > 0
+    paths = lines.where(lines.path.startswith(ingest.FLIGHT_PREFIX)).select("path").distinct()
+    assert spark.table(f"{db}.applied_deliveries").count() == paths.count()
+    # A made-up record that reaches an applied file later is loaded, and a changed header stops the load.
+    path = paths.first()["path"]
+    late = "1987,1,2" + ",NA" * 5 + ",XX,7" + ",NA" * 19
+    more = lines.unionByName(spark.createDataFrame([(path, 10**6, late)], lines.schema))
+    merges.apply_flight_delivery(spark, more, db)
+    assert spark.table(f"{db}.flights").count() == first + 1
+    swapped = lines.where("line_no = 1").selectExpr(
+        "path", "line_no", "replace(replace(replace(value, 'ArrDelay', '?'), 'DepDelay', 'ArrDelay'), '?', 'DepDelay') as value")
+    with pytest.raises(ValueError, match="unexpected header"):
+        merges.apply_flight_delivery(spark, swapped, db)

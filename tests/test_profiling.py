@@ -128,3 +128,10 @@ def test_taxi_out_percentiles_within_rank_bounds(spark, small_dir):
         for q, v in ((0.5, r.p50), (0.9, r.p90)):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert any(abs(k - math.ceil(q * n)) <= max(1, 0.01 * n) for k in ranks)
+
+
+def test_bins_of_a_wide_range_are_exact(spark):
+    from contrail.operators.histogram import bin_number
+
+    df = spark.createDataFrame([(9_999_999,), (10_000_000,), (30_000_000,)], "v int")
+    assert [r[0] for r in df.select(bin_number(df.v, 0, 30_000_000, 3)).collect()] == [1, 2, 3]
