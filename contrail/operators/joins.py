@@ -1,8 +1,8 @@
-"""Join helpers for small dimension tables.
+"""Join helpers for dimension tables.
 
-A dimension is broadcast only after its size has been checked against a row
-bound; beyond that bound the join stays a shuffle join, where adaptive
-execution can still switch strategy or split a skewed partition at runtime.
+Spark chooses the join by the size of a dimension in bytes: it broadcasts one below
+its threshold and shuffles a larger one, where adaptive execution can still switch
+strategy or split a skewed partition at runtime.
 """
 
 from __future__ import annotations
@@ -10,21 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every executor.  Airport and
-# carrier rows are around 100 bytes, so this keeps a broadcast near 20 MB.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the input turns out to be large.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def least_per_key(df: DataFrame, key: str, value: str, key_alias: str | None = None,
                   value_alias: str | None = None) -> DataFrame:
@@ -43,5 +28,5 @@ def attach_name(facts: DataFrame, names: DataFrame, fact_key: str | object,
     right = names.select(F.col(name_key).alias(f"__{alias}_key"),
                          F.col(name_col).alias(alias))
     left_key = F.col(fact_key) if isinstance(fact_key, str) else fact_key
-    joined = facts.join(broadcast_if_small(right), left_key == F.col(f"__{alias}_key"), "left")
+    joined = facts.join(right, left_key == F.col(f"__{alias}_key"), "left")
     return joined.drop(f"__{alias}_key")

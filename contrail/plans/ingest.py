@@ -209,7 +209,7 @@ def load_flights_table(spark: SparkSession, data_dir: str, database: str = WAREH
     # lines; keep them for the duration of the load so each line is parsed once.
     classified = classified_flight_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        save_table(valid_rows(classified), f"{db}.flights_raw", "orc", ["Month", "DayofMonth"], files)
+        save_table(valid_rows(classified), f"{db}.flights_raw", "orc", ["Month", "DayofMonth", "Year"], files)
         save_table(refused_lines(classified), f"{db}.flights_quarantine", "orc")
     finally:
         classified.unpersist()
@@ -298,12 +298,14 @@ def load_carriers_table(spark: SparkSession, data_dir: str, database: str = WARE
     return spark.table(f"{db}.carriers")
 
 
-def load_warehouse(spark: SparkSession, data_dir: str, database: str = WAREHOUSE_DB) -> DataFrame:
+def load_warehouse(spark: SparkSession, data_dir: str, database: str = WAREHOUSE_DB,
+                   files: int = 4) -> DataFrame:
     """Load flights, airports and carriers files into one database, replacing old tables.
 
-    Returns one row per written table with the rows it holds after the write.
+    The flights go to at most ``files`` files; raise it with the data.  Returns one row
+    per written table with the rows it holds after the write.
     """
-    load_flights_table(spark, data_dir, database)
+    load_flights_table(spark, data_dir, database, files)
     load_airports_table(spark, data_dir, database)
     load_carriers_table(spark, data_dir, database)
     present = {r["table_name"] for r in list_tables(spark, database).collect()}

@@ -78,33 +78,35 @@ def upsert_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(fresh)
 
 
-def _apply_upsert(spark: SparkSession, labelled: DataFrame, database: str, name: str,
-                  sort_by: list[str], files: int) -> DataFrame:
-    """Store the labelled merge, then rewrite the table from that stored copy."""
-    db = ensure_database(spark, database)
-    save_table(labelled, f"{db}.{name}_merge", "parquet")
-    merged = spark.table(f"{db}.{name}_merge")
-    save_table(merged.drop("change"), f"{db}.{name}", "orc", sort_by, files)
+def merge_into_table(source: DataFrame, table: str, key: str, sort_by: list[str], files: int = 2) -> DataFrame:
+    """Merge ``source`` into the stored ``table`` by ``key`` and return all rows with their ``change``.
+
+    The labelled rows are stored beside the table first, which is then rewritten from
+    them, so each delivery builds on the ones before.
+    """
+    spark = source.sparkSession
+    save_table(upsert_rows(spark.table(table), source, key), f"{table}_merge", "parquet")
+    merged = spark.table(f"{table}_merge")
+    save_table(merged.drop("change"), table, "orc", sort_by, files)
     return merged
 
 
 def upsert_airports(spark: SparkSession, data_dir: str, database: str = WAREHOUSE_DB) -> DataFrame:
-    """Merge the newer delivered airports file into the airports table by code."""
-    target = stored.airports(spark, data_dir)
+    """Start the airports table from the stored list and merge the newer delivered file into it by code."""
+    table, sort_by = f"{ensure_database(spark, database)}.airports", ["state", "airport"]
     lines = stored.landing_lines(spark, data_dir)
     ingest.check_headers(ingest.file_lines(lines, path=ingest.AIRPORTS_FILE), AIRPORT_NAMES, True)
-    source = ingest.parse_airport_rows(lines)
-    return _apply_upsert(spark, upsert_rows(target, source, "iata"), database, "airports",
-                         ["state", "airport"], 2)
+    save_table(stored.airports(spark, data_dir), table, "orc", sort_by, 2)
+    return merge_into_table(ingest.parse_airport_rows(lines), table, "iata", sort_by)
 
 
 def upsert_carriers(spark: SparkSession, data_dir: str, database: str = WAREHOUSE_DB) -> DataFrame:
-    """Merge the newer delivered carriers file into the carriers table by code."""
-    target = stored.carriers(spark, data_dir)
+    """Start the carriers table from the stored list and merge the newer delivered file into it by code."""
+    table = f"{ensure_database(spark, database)}.carriers"
     lines = stored.landing_lines(spark, data_dir)
     ingest.check_headers(ingest.file_lines(lines, path=ingest.CARRIERS_FILE), ["Code", "Description"], True)
-    source = ingest.parse_carrier_rows(lines)
-    return _apply_upsert(spark, upsert_rows(target, source, "Code"), database, "carriers", ["Code"], 2)
+    save_table(stored.carriers(spark, data_dir), table, "orc", ["Code"], 2)
+    return merge_into_table(ingest.parse_carrier_rows(lines), table, "Code", ["Code"])
 
 
 def _upsert_sql(table: str, key: str, columns: list[str], source_sql: str) -> str:
@@ -127,34 +129,15 @@ UPSERT_CARRIERS_SQL = _upsert_sql("carriers", "Code", ["Code", "Description"], i
 
 # --------------------------------------------------------------------------- flight records
 
-def merge_records(target: DataFrame, new: DataFrame) -> DataFrame:
-    """Distinct records of ``target`` and ``new`` with where each came from.
-
-    ``record_origin`` is 'ontime' for a record the target holds, else
-    'landing'.  One aggregate over the union: no join, and copies fold
-    map-side.
-    """
-    both = (target.select(*ONTIME_NAMES, F.lit("ontime").alias("record_origin"))
-            .unionByName(new.select(*ONTIME_NAMES, F.lit("landing").alias("record_origin"))))
-    # 'ontime' sorts after 'landing', so max keeps 'ontime' when both hold a record.
-    return both.groupBy(*ONTIME_NAMES).agg(F.max("record_origin").alias("record_origin"))
-
-
-def _months_of(records: DataFrame, most: int = 600) -> Column:
-    """A partition filter for the (Year, Month) pairs present in ``records``.
+def _months_of(records: DataFrame) -> Column:
+    """A partition filter for the span of months in ``records``, and for stored records without a month.
 
-    A delivery covers a few months, so the distinct pairs are a short list;
-    as a filter on the partition columns it limits the stored records read to
-    those months.  Beyond ``most`` pairs no filter is applied (all are read).
+    Two numbers describe the span.  As a filter on the partition columns it limits the
+    stored records read to those months.
     """
-    pairs = records.select("Year", "Month").distinct().limit(most + 1).collect()
-    if len(pairs) > most:
-        return F.lit(True)
-    cond = F.lit(False)
-    for row in pairs:
-        cond = cond | (F.col("Year").eqNullSafe(F.lit(row["Year"]).cast("int"))
-                       & F.col("Month").eqNullSafe(F.lit(row["Month"]).cast("int")))
-    return cond
+    month = F.col("Year").cast("long") * 12 + F.col("Month")
+    first, last = records.agg(F.min(month), F.max(month)).first()
+    return month.isNull() if first is None else month.isNull() | month.between(first, last)
 
 
 def _by_month(records: DataFrame, pieces: int = 4) -> DataFrame:

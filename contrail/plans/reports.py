@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.flight_expressions import operated, rate_columns, rounded_hour
-from contrail.operators.joins import attach_name, broadcast_if_small, least_per_key
+from contrail.operators.joins import attach_name, least_per_key
 from contrail.sources import stored
 
 
@@ -43,7 +43,7 @@ FROM ontime GROUP BY UniqueCarrier
 def named_rates(rates: DataFrame, carriers: DataFrame) -> DataFrame:
     """Carrier figures joined to carrier names; unlisted codes drop out."""
     names = carriers.select(F.col("Code").alias("code"), F.col("Description").alias("airline"))
-    joined = rates.join(broadcast_if_small(names), F.col("UniqueCarrier") == F.col("code"), "inner")
+    joined = rates.join(names, F.col("UniqueCarrier") == F.col("code"), "inner")
     return joined.select("airline", "code", "avg_cancel", "nb_flights", "nb_cancelled")
 
 
@@ -243,7 +243,7 @@ def orphan_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = uses.groupBy("code").agg(F.sum("o").cast("bigint").alias("n_origin"),
                                       F.sum("d").cast("bigint").alias("n_dest"))
     listed = stored.airports(spark, data_dir).select(F.col("iata").alias("code")).distinct()
-    return counts.join(broadcast_if_small(listed), "code", "left_anti")
+    return counts.join(listed, "code", "left_anti")
 
 
 ORPHAN_AIRPORT_CODES_SQL = """
@@ -260,7 +260,7 @@ def orphan_carrier_codes(spark: SparkSession, data_dir: str) -> DataFrame:
               .groupBy(F.col("UniqueCarrier").alias("code"))
               .agg(F.count(F.lit(1)).alias("nb_flights")))
     listed = stored.carriers(spark, data_dir).select(F.col("Code").alias("code"))
-    return counts.join(broadcast_if_small(listed), "code", "left_anti")
+    return counts.join(listed, "code", "left_anti")
 
 
 ORPHAN_CARRIER_CODES_SQL = """

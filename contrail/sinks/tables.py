@@ -1,9 +1,9 @@
 """Writers: compacted file folders and sorted catalog tables.
 
 Sorted output is written with range partitioning: Spark samples the sort keys,
-cuts them into at most ``files`` disjoint ranges and sorts each range, so every
-file covers its own key range and readers can skip files by min/max
-statistics.  ``files`` is an upper bound; raise it with the data so that each
+cuts them into at most ``files`` ranges and sorts each range, so every file
+covers its own key range (neighbours share at most one key) and readers can skip
+files by min/max statistics.  ``files`` is an upper bound; raise it with the data so that each
 file stays near a few hundred megabytes.
 """
 
@@ -25,8 +25,12 @@ def write_files(df: DataFrame, path: str, files: int, fmt: str = "parquet") -> N
 
 
 def sorted_for_write(df: DataFrame, sort_by: list[str], files: int) -> DataFrame:
-    """Range-partition into at most ``files`` parts and sort each part."""
-    return df.repartitionByRange(files, *sort_by).sortWithinPartitions(*sort_by)
+    """Range-partition into at most ``files`` parts and sort each part.
+
+    A hash of the row is the last range key, so a key that holds much of the data is
+    split between parts.
+    """
+    return df.repartitionByRange(files, *sort_by, F.xxhash64(*df.columns)).sortWithinPartitions(*sort_by)
 
 
 def uses_session_catalog(spark: SparkSession) -> bool:
@@ -63,11 +67,6 @@ def save_table(df: DataFrame, name: str, fmt: str = "orc", sort_by: list[str] |
     out.write.format(fmt).mode("overwrite").saveAsTable(name)
 
 
-def append_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
-    """Append ``df`` to catalog table ``name``, creating it when missing."""
-    df.write.format(fmt).mode("append").saveAsTable(name)
-
-
 def list_tables(spark: SparkSession, database: str) -> DataFrame:
     """The tables of a database, without session views."""
     return (spark.sql(f"SHOW TABLES IN `{database}`")

@@ -16,18 +16,25 @@ from contrail.sources.stored import AIRPORT_COLUMNS, SCHEMAS, struct_of
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None,
-             null_token: str | None = None, sep: str = ",", header: bool = True) -> DataFrame:
+             null_token: str | None = None, sep: str = ",", header: bool = True,
+             refused: str | None = None) -> DataFrame:
     """Read CSV files (or a folder of them, compressed or not) into a DataFrame.
 
     With ``schema`` the columns are typed as declared and no inference pass
     runs; the header must then name the same columns in the same order, or
     the read fails.  Without it, types are inferred from the values.
     Quoted fields may contain the separator and doubled quotes.
+
+    A line that does not fit stops the read.  With ``refused``, which needs a
+    schema, such lines are kept as text in a further column of that name.
     """
     reader = (spark.read.option("header", header).option("sep", sep)
               .option("quote", '"').option("escape", '"').option("mode", "FAILFAST"))
     if null_token is not None:
         reader = reader.option("nullValue", null_token)
+    if refused is not None:
+        schema = T.StructType([*schema.fields, T.StructField(refused, T.StringType())])
+        reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", refused)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     else:

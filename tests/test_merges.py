@@ -3,7 +3,7 @@ import uuid
 import pytest
 
 from contrail.plans import ingest, merges
-from contrail.sinks.tables import ensure_database
+from contrail.sinks.tables import ensure_database, save_table
 from contrail.sources import stored
 from tests.compare import assert_same_rows
 from tests.conftest import duck_over
@@ -40,6 +40,17 @@ def test_upsert_labels(spark):
     assert got == sorted([("A", "a!", "changed"), ("B", "b", "same"), ("C", None, "same"), ("D", "d", "new")], key=repr)
 
 
+def test_deliveries_build_on_each_other(spark):
+    # Made-up carriers: the second delivery does not undo the first.
+    table = f"{ensure_database(spark, f'merge_test_{uuid.uuid4().hex[:8]}')}.carriers"
+    schema = "Code string, Description string"
+    save_table(spark.createDataFrame([("A", "a"), ("B", "b")], schema), table)
+    merges.merge_into_table(spark.createDataFrame([("B", "b2"), ("C", "c")], schema), table, "Code", ["Code"])
+    merged = merges.merge_into_table(spark.createDataFrame([("D", "d")], schema), table, "Code", ["Code"])
+    assert sorted(map(tuple, merged.collect())) == [("A", "a", "kept"), ("B", "b2", "kept"), ("C", "c", "kept"), ("D", "d", "new")]
+    assert sorted(map(tuple, spark.table(table).collect())) == [("A", "a"), ("B", "b2"), ("C", "c"), ("D", "d")]
+
+
 def test_delivery_applies_once(spark, small_dir):
     db = ensure_database(spark, f"load_test_{uuid.uuid4().hex[:8]}")
     merges.start_flights_table(spark, stored.ontime(spark, small_dir), db)
