@@ -9,6 +9,7 @@ the job's output as a DataFrame, which matches the batch job of the same name.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,18 +28,27 @@ def ingest_flight_lines(spark: SparkSession, data_dir: str, flights_out: str,
     """Load arriving flight lines: valid rows to ``flights_out``, refused lines to quarantine.
 
     Every rule is per line (the header is line 1 of its file), so the stream
-    needs no state; the two file sinks each commit exactly once per batch.
+    needs no state.  Each micro-batch is parsed once and has a ``batch_id`` folder in
+    both outputs, which it replaces if it runs again.  A header that differs from the
+    expected columns stops the stream before anything of its batch is written.
     """
-    lines = runner.stream_table(spark, data_dir, "landing_lines")
-    runner.append_files(ingest.parse_flight_rows(lines), flights_out, f"{checkpoint}/flights")
-    runner.append_files(ingest.quarantined_flight_lines(lines), quarantine_out, f"{checkpoint}/quarantine")
+    def load(batch: DataFrame, batch_id: int) -> None:
+        ingest.check_headers(ingest.file_lines(batch, path_prefix=ingest.FLIGHT_PREFIX), stored.ONTIME_NAMES, False)
+        classified = ingest.classified_flight_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            runner.write_batch(ingest.valid_rows(classified), flights_out, batch_id)
+            runner.write_batch(ingest.refused_lines(classified), quarantine_out, batch_id)
+        finally:
+            classified.unpersist()
+
+    runner.each_batch(runner.stream_table(spark, data_dir, "landing_lines"), load, checkpoint)
 
 
 def stream_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered flight lines loaded as a stream; returns the loaded rows."""
     root = fresh_folder(spark, "stream-ingest")
     ingest_flight_lines(spark, data_dir, f"{root}/flights", f"{root}/quarantine", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/flights")
+    return spark.read.parquet(f"{root}/flights").drop("batch_id")
 
 
 # --------------------------------------------------------------------------- running aggregates

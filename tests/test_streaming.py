@@ -106,10 +106,15 @@ def test_ingest_restart_loads_each_line_once(spark, small_dir):
     os.symlink(f"{split}/b/{files['b']}", os.path.join(landing, "landing_lines-2.parquet"))
     jobs.ingest_flight_lines(spark, landing, out["flights"], out["quarantine"], out["checkpoint"])
     jobs.ingest_flight_lines(spark, landing, out["flights"], out["quarantine"], out["checkpoint"])
-    assert_same_rows(spark.read.parquet(out["flights"]),
+    assert_same_rows(spark.read.parquet(out["flights"]).drop("batch_id"),
                      ingest.parse_flight_rows(spark.read.parquet(f"{small_dir}/landing_lines.parquet")).collect())
-    assert_same_rows(spark.read.parquet(out["quarantine"]),
+    assert_same_rows(spark.read.parquet(out["quarantine"]).drop("batch_id"),
                      ingest.quarantine_flight_lines(spark, small_dir).collect())
+    # A made-up file with another header stops the stream.
+    spark.createDataFrame([("landing/flights/2019/m12/new.csv", 1, "Month,Year")], lines.schema) \
+        .coalesce(1).write.parquet(os.path.join(landing, "landing_lines-3.parquet"))
+    with pytest.raises(Exception, match="unexpected header"):
+        jobs.ingest_flight_lines(spark, landing, out["flights"], out["quarantine"], out["checkpoint"])
 
 
 def test_flight_service_restart_answers_each_request_once(spark, small_dir):
