@@ -17,20 +17,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each step points nodes to smaller ones: the large-star step gives every
     larger neighbour of a node the smallest neighbour, the small-star step does
     so for the smaller neighbours.  The number of links never grows, and the loop
-    ends when a round changes nothing, that is when every component is one star.
+    ends once every component is one star: no node has two parents or a parent that has one.
     Rounds are checkpointed, so a lost executor repeats one round at most.
     """
     work_root(links.sparkSession)
     stars = (links.where("a <> b")
              .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
              .distinct().checkpoint())
-    before = None
     while True:
-        after = tuple(stars.agg(F.count("*"), F.sum(F.xxhash64("node", "parent").cast("decimal(38,0)"))).first())
-        if after == before:
+        places = (stars.select(F.col("node").alias("u"), F.lit(1).alias("parents"), F.lit(0).alias("children"))
+                  .union(stars.select("parent", F.lit(0), F.lit(1)))
+                  .groupBy("u").agg(F.sum("parents").alias("parents"), F.max("children").alias("children")))
+        if not places.agg(F.count_if(F.col("parents") + F.col("children") > 1)).first()[0]:
             return (stars.select("node", F.col("parent").alias("component"))
                     .union(stars.select("parent", "parent").distinct()))
-        before = after
         both = stars.select(F.col("node").alias("u"), F.col("parent").alias("v")).union(stars.select("parent", "node"))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = (both.where("v > u").join(least, "u")
