@@ -27,9 +27,11 @@ def split_fields(value: Column) -> Column:
 
     Quoting toggles at every double quote, so a comma is outside quotes when
     an even number of quotes precede it.  Each field is matched after a
-    leading comma, so empty fields and a trailing empty field are kept.
+    leading comma, so empty fields and a trailing empty field are kept.  Lines
+    without a quote, the usual case, take a plain split.
     """
-    return F.regexp_extract_all(F.concat(F.lit(","), value), F.lit(_FIELD_AFTER_COMMA), F.lit(1))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), value), F.lit(_FIELD_AFTER_COMMA), F.lit(1))
+    return F.when(value.contains('"'), quoted).otherwise(F.split(value, ",", -1))
 
 
 def unquote(field: Column, unescape_doubled: bool) -> Column:
@@ -45,26 +47,11 @@ def unquote(field: Column, unescape_doubled: bool) -> Column:
     return F.when(quoted, inner).otherwise(field)
 
 
-def is_int32_text(field: Column) -> Column:
-    """An optional minus sign and ASCII digits whose value fits in 32 bits."""
-    return int32_or_null(field).isNotNull()
-
-
 def int32_or_null(field: Column) -> Column:
     """The field's 32-bit integer when it is an optional minus and digits, else null."""
     return F.when(field.rlike("^-?[0-9]+\\z"), field.try_cast("int"))
 
 
-def int64_or_null(field: Column) -> Column:
-    """The field's 64-bit integer when it is an optional minus and digits, else null."""
-    return F.when(field.rlike("^-?[0-9]+\\z"), field.try_cast("bigint"))
-
-
-def is_decimal_text(field: Column) -> Column:
-    """A plain decimal number: optional minus, digits, optional fraction."""
-    return field.rlike(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z")
-
-
 def null_if_token(field: Column, token: str | None) -> Column:
     """Null for the source's null token (and for an empty field); else the field."""
     empty = field == F.lit("")

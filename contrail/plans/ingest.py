@@ -96,11 +96,6 @@ def _raw(i: int) -> Column:
     return F.get(F.col("fields"), i)
 
 
-def _field(i: int) -> Column:
-    """Field ``i`` of a flight line, without quotes around it."""
-    return unquote(_raw(i), False)
-
-
 def _dim_field(i: int) -> Column:
     """Field ``i`` of a dimension line: unquoted, unescaped, empty as null."""
     return null_if_token(unquote(_raw(i), True), None)
@@ -110,14 +105,16 @@ def typed_flight_lines(lines: DataFrame) -> DataFrame:
     """Every flight-file line with its kind, raw fields and typed values.
 
     ``row`` holds the 29 typed values of a data line; an integer field that is
-    ``NA`` or not an integer is null there.
+    ``NA`` or not an integer is null there.  Unquoting and number parsing run as one
+    small function over the array of fields, which compiles well; the same steps
+    written out for 29 columns make a method too long for the JVM to compile.
     """
     every = spread(file_lines(lines, path_prefix=FLIGHT_PREFIX))
     fields = F.when(F.col("kind") == "data", split_fields(F.col("text")))
     split = every.select("path", "line_no", "value", "kind", _once(fields).alias("fields"))
-    texts = F.struct(*[_field(i).alias(name) for i, name in enumerate(ONTIME_NAMES)])
-    unquoted = split.select("*", _once(texts).alias("txt"))
-    return unquoted.select("*", _once(F.struct(*_typed_flight_columns())).alias("row"))
+    unquoted = split.select("*", _once(F.transform("fields", lambda f: unquote(f, False))).alias("texts"))
+    numbered = unquoted.select("*", _once(F.transform("texts", int32_or_null)).alias("numbers"))
+    return numbered.select("*", F.struct(*_typed_flight_columns()).alias("row"))
 
 
 def classified_flight_lines(lines: DataFrame) -> DataFrame:
@@ -131,29 +128,29 @@ def classified_flight_lines(lines: DataFrame) -> DataFrame:
     """
     typed = typed_flight_lines(lines)
     n = len(ONTIME_COLUMNS)
-    bad_int = [F.when((F.col("txt")[name] != "NA") & F.col("row")[name].isNull(), F.lit(name))
-               for _, name in _INT_POSITIONS]
+    columns = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(name).alias("name")) for i, name in _INT_POSITIONS])
+    bad = F.filter(columns, lambda c: F.get("numbers", c["i"]).isNull() & (F.get("texts", c["i"]) != "NA"))
     count_ok = F.size("fields") == n
-    first_bad = F.when(count_ok, F.coalesce(*bad_int))
+    first_bad = F.when(count_ok, F.get(bad, F.lit(0))["name"])
     reason = (F.when(F.col("kind") != "data", F.lit(None))
                .when(~count_ok, F.lit("field_count"))
                .when(first_bad.isNotNull(), F.lit("bad_integer")))
     checked = typed.select(
-        "path", "line_no", "value", "kind", "fields", "row",
+        "path", "line_no", "value", "kind", "row",
         _once(F.struct(reason.alias("reason"), first_bad.alias("bad_column"))).alias("check"))
     return checked.select(
-        "path", "line_no", "value", "kind", "fields", "row", "check.reason", "check.bad_column",
+        "path", "line_no", "value", "kind", "row", "check.reason", "check.bad_column",
         ((F.col("kind") == "data") & F.col("check.reason").isNull()).alias("valid"))
 
 
 def _typed_flight_columns() -> list[Column]:
     out = []
-    for name, kind in ONTIME_COLUMNS:
-        field = F.col("txt")[name]
+    for i, (name, kind) in enumerate(ONTIME_COLUMNS):
         if kind == "int":
-            value = int32_or_null(field)
+            value = F.get("numbers", F.lit(i))
         else:
-            value = F.when(field != "NA", field)
+            text = F.get("texts", F.lit(i))
+            value = F.when(text != "NA", text)
         out.append(value.alias(name))
     return out
 
@@ -355,11 +352,9 @@ def infer_column_types(lines: DataFrame, source: str, header: list[str], token:
     n = len(header)
     rows = (lines.where(F.col("kind") == "data").select(_once(split_fields(F.col("text"))).alias("fields"))
             .where(F.size("fields") == n))
-    unquoted = rows.select(_once(F.struct(*[unquote(_raw(i), True).alias(f"c{i}")
-                                            for i in range(n)])).alias("u"))
-    texts = unquoted.select(*[null_if_token(F.col("u")[f"c{i}"], token).alias(f"c{i}") for i in range(n)])
-    ranks = texts.select(*[_type_rank(F.col(f"c{i}")).alias(f"r{i}") for i in range(n)])
-    stats = ranks.agg(*[F.max(f"r{i}").alias(f"r{i}") for i in range(n)])
+    texts = rows.select(_once(F.transform("fields", lambda f: null_if_token(unquote(f, True), token))).alias("texts"))
+    ranks = texts.select(_once(F.transform("texts", _type_rank)).alias("ranks"))
+    stats = ranks.agg(*[F.max(F.get("ranks", F.lit(i))).alias(f"r{i}") for i in range(n)])
     names = F.array(*[F.lit(t) for t in _TYPE_RANKS])
 
     def kind(i: int) -> Column:

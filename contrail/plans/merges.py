@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators.graph import materialise
 from contrail.plans import ingest
-from contrail.session import fresh_folder
+from contrail.session import work_root
 from contrail.sinks.tables import ensure_database, list_tables, save_table, write_files
 from contrail.sources import stored
 from contrail.sources.stored import AIRPORT_NAMES, ONTIME_NAMES
@@ -227,10 +227,11 @@ def airports_parquet_copy(spark: SparkSession, data_dir: str, state: str = "AK",
     """Copy airports to a Parquet folder and a sorted Parquet table; read back one state.
 
     The state filter is pushed into the Parquet scan of the saved table, whose
-    files are sorted by state, so row groups of other states are skipped.
+    files are sorted by state, so row groups of other states are skipped.  The folder
+    belongs to this application; a second call replaces it.
     """
     airports = stored.airports(spark, data_dir)
-    folder = fresh_folder(spark, "airports-parquet")
+    folder = f"{work_root(spark)}/airports-parquet-{spark.sparkContext.applicationId}"
     write_files(airports, folder, 2, "parquet")
     db = ensure_database(spark, database)
     save_table(airports, f"{db}.airports_parquet", "parquet", ["state", "airport"], 2)

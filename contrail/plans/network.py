@@ -20,12 +20,6 @@ def route_edges(flights: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("weight"))
 
 
-def airport_nodes(flights: DataFrame) -> DataFrame:
-    """Every code used as an origin or a destination."""
-    return (flights.select(F.col("Origin").alias("node"))
-            .unionByName(flights.select(F.col("Dest").alias("node"))).distinct())
-
-
 def busiest_origin(flights: DataFrame) -> str | None:
     """The origin with the most flights, ties to the least code."""
     top = (flights.groupBy("Origin").agg(F.count(F.lit(1)).alias("n"))

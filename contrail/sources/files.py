@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.sources.stored import AIRPORT_COLUMNS, SCHEMAS, struct_of
+from contrail.sources.stored import SCHEMAS
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None,
@@ -47,11 +47,6 @@ def read_flights_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return read_csv(spark, path, SCHEMAS["ontime"], null_token="NA")
 
 
-def read_airports_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Delivered airports CSV with its declared schema; only empty fields are null."""
-    return read_csv(spark, path, struct_of(AIRPORT_COLUMNS))
-
-
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Text files (plain or compressed) as rows of ``path`` and ``value``, one per line.
 

@@ -1,14 +1,10 @@
 """Running Structured Streaming jobs and reading their outputs.
 
-Two output styles are used, both exactly-once across restarts:
-
-* Spark's file sink, for append-only rows: its commit log lists only the
-  files of finished micro-batches.
-* ``foreachBatch`` writing each micro-batch into its own ``batch_id=<n>``
-  folder with overwrite: a micro-batch that is run again after a failure
-  replaces its own folder instead of adding rows twice.  Aggregates in update
-  mode write their changed keys there; the current answer is the latest row
-  per key.
+Outputs are exactly-once across restarts: each micro-batch goes into its own
+``batch_id=<n>`` folder with overwrite, so one that is run again after a failure
+replaces its own folder instead of adding rows twice.  Aggregates in update
+mode write their changed keys there; the current answer is the latest row
+per key.
 """
 
 from __future__ import annotations
@@ -57,12 +53,6 @@ def run_to_end(writer, spark: SparkSession | None = None, state_partitions: int
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
-def append_files(stream: DataFrame, out: str, checkpoint: str, fmt: str = "parquet") -> None:
-    """Append a stream's rows to a file sink, exactly once, until the input is drained."""
-    run_to_end(stream.writeStream.format(fmt).option("checkpointLocation", checkpoint)
-               .option("path", out).outputMode("append"))
-
-
 def each_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                output_mode: str = "append", state_partitions: int | None = None) -> None:
     """Run ``handler(batch, batch_id)`` for every micro-batch until the input is drained."""

@@ -1,8 +1,10 @@
+import glob
 import uuid
 
 import pytest
 
 from contrail.plans import ingest, merges
+from contrail.session import work_root
 from contrail.sinks.tables import ensure_database, save_table
 from contrail.sources import stored
 from tests.compare import assert_same_rows
@@ -73,3 +75,10 @@ def test_delivery_applies_once(spark, small_dir):
         "path", "line_no", "replace(replace(replace(value, 'ArrDelay', '?'), 'DepDelay', 'ArrDelay'), '?', 'DepDelay') as value")
     with pytest.raises(ValueError, match="unexpected header"):
         merges.apply_flight_delivery(spark, swapped, db)
+
+
+def test_parquet_copy_is_replaced(spark, small_dir):
+    for _ in range(2):
+        merges.airports_parquet_copy(spark, small_dir)
+    folders = glob.glob(f"{work_root(spark).removeprefix('file:')}/airports-parquet-*")
+    assert len(folders) == 1 and 1 <= len(glob.glob(f"{folders[0]}/*.parquet")) <= 2

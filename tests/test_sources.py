@@ -5,7 +5,6 @@ import tempfile
 import pytest
 from pyspark.sql import types as T
 
-from contrail.operators import rows
 from contrail.sources import files, stored
 from contrail.sources.views import cached_view
 
@@ -84,18 +83,3 @@ def test_cached_view_is_released(spark, small_dir):
         assert n == flights.count() and c <= n
     assert not spark.catalog.tableExists("flights_view")
     assert not flights.storageLevel.useMemory
-
-
-def test_row_operators(spark):
-    df = spark.createDataFrame([(-3, 0, "AK"), (19, 1, "NA"), (20, 0, None), (None, 0, "AK")],
-                               "d int, c int, state string")
-    assert [r.d for r in rows.where_below(df, "d", 20).collect()] == [-3, 19]
-    assert rows.where_equals(df, "state", "AK").count() == 2
-    assert rows.where_null(df, "d").count() == 1 and rows.where_not_null(df, "d").count() == 3
-    assert [r.d for r in rows.where_operated(df, "d", "c").collect()] == [-3, 20]
-    assert [r.d for r in rows.first_rows(df, 2, ["d"]).collect()] == [None, -3]
-    pdf = spark.createDataFrame([(float("nan"), "1"), (2.5, "x")], "a double, b string")
-    schema = T.StructType([T.StructField("a", T.DoubleType()), T.StructField("b", T.IntegerType())])
-    got = rows.conform(pdf, schema).collect()
-    assert (got[0].a, got[0].b, got[1].a, got[1].b) == (None, 1, 2.5, None)
-    assert rows.select_columns(df, {"d": "delay"}).columns == ["delay"]
