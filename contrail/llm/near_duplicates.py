@@ -224,7 +224,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
         .drop("class"), "labelled-buckets")
     more = _joining_links(labelled, classes.select("set_id", "signature", "bands").join(sets, "set_id"), percent)
     # What was found so far are stars, so only components that a new link joins take further rounds.
-    labels = connected_components(labels.union(more))
+    labels = connected_components(labels.toDF("a", "b").union(more))
 
     nodes = classes.select("set_id", "node").join(labels, "node", "left").select(
         "set_id", F.coalesce("component", "node").alias("component"))
