@@ -6,7 +6,9 @@ neighbours, says how usual the text is for the corpus.
 
 Words are compared with A-Z lower-cased.  The commonest ones have an id of their
 own, the others share ids by hash.  An id is predicted in two steps, its group and
-its place in the group, so that each prediction needs two small softmaxes.
+its place in the group, so that each prediction needs two small softmaxes.  A word
+that shares its id gets the part of the id's probability that it has of the id's
+occurrences; a join with the counts of all words finds it.
 
 Training covers the whole corpus: in every round each Spark task trains a copy of
 the network on its part, and the copies are averaged by the words they have seen.
@@ -22,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.scratch import ScratchTables
 from contrail.llm.word_arrays import LOWER, NOT_SPACE, span_hashes, text_chunks, word_spans
 from contrail.session import work_root
 
@@ -30,40 +33,43 @@ WORD_IDS = GROUPS * GROUPS
 OWN_IDS = WORD_IDS - 512
 #: The id that stands beyond the ends of a text.
 OUTSIDE = WORD_IDS
+#: A word that the network was not fitted on counts as so many occurrences.
+UNSEEN = 0.5
 REACH = 2
 BATCH = 8192
 
 
 @dataclass
 class MaskedModel:
-    """Hashes of the words with own ids, ascending, with their ids; and the weights of the network."""
+    """Hashes of the words with own ids, ascending, with their ids; occurrences of each shared id; and the weights of the network."""
 
     known: np.ndarray
     ids: np.ndarray
+    shared: np.ndarray
     weights: dict[str, np.ndarray]
 
     @staticmethod
-    def new(known: list[int], times: list[int], other: int = 0, dim: int = 16, seed: int = 17) -> MaskedModel:
+    def new(known: list[int], times: list[int], shared: np.ndarray, dim: int = 16, seed: int = 17) -> MaskedModel:
         """An untrained network for the given word hashes, commonest first.
 
-        ``times`` says how often each occurs and ``other`` how often all other words
-        do, so the network starts from the plain frequencies.
+        ``times`` says how often each occurs and ``shared`` how often the words of each
+        shared id do, so the network starts from the plain frequencies.
         """
         rng = np.random.default_rng(seed)
-        share = np.full(WORD_IDS, 0.5 + other / (WORD_IDS - OWN_IDS))
-        share[:OWN_IDS] = 0.5
+        share = np.full(WORD_IDS, 0.5)
         share[:len(times)] += times
+        share[OWN_IDS:] += shared
         share = share.reshape(GROUPS, GROUPS)
         in_group = share.sum(axis=1, keepdims=True)
         order = np.argsort(np.array(known, np.uint64))
-        return MaskedModel(np.array(known, np.uint64)[order], order, {
+        return MaskedModel(np.array(known, np.uint64)[order], order, shared, {
             "left": rng.normal(0, 0.1, (WORD_IDS + 1, dim)).astype(np.float32),
             "right": rng.normal(0, 0.1, (WORD_IDS + 1, dim)).astype(np.float32),
             "group": np.zeros((dim, GROUPS), np.float32), "group_bias": np.log(in_group / share.sum()).T.astype(np.float32),
             "member": np.zeros((dim, GROUPS), np.float32), "member_bias": np.log(share / in_group).astype(np.float32)})
 
-    def word_ids(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For groups of texts: ids with ``REACH`` outside marks around every text, and the number of words of each."""
+    def word_ids(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For groups of texts: ids with ``REACH`` outside marks around every text, the number of words of each, and all words' hashes."""
         for _, data, bounds in text_chunks(texts):
             data = LOWER[data]
             starts, ends, first = word_spans(data, bounds, NOT_SPACE)
@@ -75,7 +81,7 @@ class MaskedModel:
             counts = np.diff(first)
             padded = np.full(len(found) + REACH * (len(counts) + 1), OUTSIDE, np.int64)
             padded[np.arange(len(found)) + REACH * (1 + np.repeat(np.arange(len(counts)), counts))] = found
-            yield padded, counts
+            yield padded, counts, hashes
 
     def _hidden(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
         total = sum((self.weights["left"][ids[at - i]] + self.weights["right"][ids[at + i]]) / i for i in range(1, REACH + 1))
@@ -121,6 +127,14 @@ class MaskedModel:
         return len(places)
 
 
+@dataclass
+class FittedModel:
+    """A trained network and the ``word_counts`` of all texts that it was fitted on."""
+
+    network: MaskedModel
+    counts: DataFrame
+
+
 def word_counts(documents: DataFrame) -> DataFrame:
     """``word`` (a hash) and ``times`` over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +149,7 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
 
 
-def train_masked_model(documents: DataFrame, rounds: int = 2, stride: int = 8, rate: float = 0.01) -> MaskedModel:
+def train_masked_model(documents: DataFrame, rounds: int = 2, stride: int = 8, rate: float = 0.01) -> FittedModel:
     """Fit the network on all documents.
 
     Each round trains on every ``stride``-th word of every text, another one each
@@ -145,14 +159,18 @@ def train_masked_model(documents: DataFrame, rounds: int = 2, stride: int = 8, r
     work_root(documents.sparkSession)
     counts = word_counts(documents).checkpoint()
     top = counts.orderBy(F.desc("times"), "word").limit(OWN_IDS).collect()
-    every = counts.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
-    model = MaskedModel.new([r.word % 2**64 for r in top], [r.times for r in top], every - sum(r.times for r in top))
+    shared = np.zeros(WORD_IDS - OWN_IDS)
+    for row in counts.groupBy(F.pmod("word", F.lit(len(shared))).alias("place")).agg(F.sum("times").alias("times")).collect():
+        shared[row.place] = row.times
+    for row in top:
+        shared[row.word % len(shared)] -= row.times
+    model = MaskedModel.new([r.word % 2**64 for r in top], [r.times for r in top], shared)
     names, shapes = list(model.weights), [w.shape for w in model.weights.values()]
     for turn in range(rounds):
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, seen = MaskedModel(model.known, model.ids, {k: v.copy() for k, v in model.weights.items()}), 0
+            own, seen = MaskedModel(model.known, model.ids, model.shared, {k: v.copy() for k, v in model.weights.items()}), 0
             for batch in batches:
-                for ids, _ in own.word_ids(batch.column("text")):
+                for ids, _, _ in own.word_ids(batch.column("text")):
                     seen += own.train(ids, turn * 3 + 1, stride, rate / (turn + 1))
             if seen:
                 flat = np.concatenate([own.weights[name].ravel() for name in names]).astype(np.float64)
@@ -167,24 +185,44 @@ def train_masked_model(documents: DataFrame, rounds: int = 2, stride: int = 8, r
             flat[mean["place"].to_numpy()] = mean["mean"].to_numpy()
             parts = np.split(flat, np.cumsum([int(np.prod(s)) for s in shapes])[:-1])
             model.weights = {name: part.reshape(shape) for name, part, shape in zip(names, parts, shapes)}
-    return model
+    return FittedModel(model, counts)
 
 
-def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
+def score_documents(documents: DataFrame, model: FittedModel) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` (the sum over all words) and ``score`` (the mean).
 
     A null text or one without words has a sum of 0 and a null score.  Other columns are ignored.
     """
+    network = model.network
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
-            for ids, counts in model.word_ids(batch.column("text")):
-                total = np.concatenate([[0.0], np.cumsum(model.log_probabilities(ids), dtype=np.float64)])
+            sizes, sums, ends, words = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(1, np.int64)], [np.zeros(0, np.uint64)]
+            for ids, counts, hashes in network.word_ids(batch.column("text")):
+                found, bounds = ids[ids != OUTSIDE], np.concatenate([[0], np.cumsum(counts)])
+                sharing = np.flatnonzero(found >= OWN_IDS)
+                each = network.log_probabilities(ids).astype(np.float64)
+                each[sharing] -= np.log(network.shared[found[sharing] - OWN_IDS] + UNSEEN)
                 sizes.append(counts)
-                sums.append(np.diff(total[np.concatenate([[0], np.cumsum(counts)])]))
+                sums.append(np.diff(np.concatenate([[0.0], np.cumsum(each)])[bounds]))
+                ends.append(ends[-1][-1] + np.searchsorted(sharing, bounds[1:]))
+                words.append(hashes[sharing])
+            sharing_words = pa.ListArray.from_arrays(
+                pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(words).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sums))], ["doc_id", "n_words", "log_likelihood"])
-
-    scored = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        score, "doc_id long, n_words long, log_likelihood double")
-    return scored.withColumn("score", F.expr("log_likelihood / nullif(n_words, 0)"))
+                [batch.column("row"), batch.column("doc_id"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sums)), sharing_words],
+                ["row", "doc_id", "n_words", "by_network", "sharing"])
+
+    scratch, kept = ScratchTables(documents.sparkSession), ScratchTables(documents.sparkSession)
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    scored = scratch.table(rows.mapInArrow(
+        score, "row long, doc_id long, n_words long, by_network double, sharing array<long>"), "network-scores")
+    times = F.coalesce(F.col("times").cast("double"), F.lit(UNSEEN))
+    parts = (scored.select("row", F.explode("sharing").alias("word")).join(model.counts, "word", "left")
+             .groupBy("row").agg(F.sum(F.log(times)).alias("by_count")))
+    result = (scored.drop("sharing").join(parts, "row", "left")
+              .withColumn("log_likelihood", F.col("by_network") + F.coalesce("by_count", F.lit(0.0)))
+              .select("doc_id", "n_words", "log_likelihood", F.expr("log_likelihood / nullif(n_words, 0)").alias("score")))
+    result = kept.table(result, "word-likelihoods")
+    scratch.drop()
+    return result

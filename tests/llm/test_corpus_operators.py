@@ -278,6 +278,19 @@ def test_masked_model_beats_word_frequencies(spark, docs, empty):
     assert masked_lm.score_documents(empty, masked_lm.train_masked_model(empty)).count() == 0
 
 
+def test_every_word_is_scored_by_its_own_frequency(spark):
+    rng = np.random.default_rng(3)
+    times = {f"w{i}": 40 for i in range(masked_lm.OWN_IDS)} | {f"m{i}": 20 for i in range(800)} | {f"r{i}": 1 for i in range(4000)}
+    words = rng.permutation(np.repeat(list(times), list(times.values())))
+    corpus = spark.createDataFrame([(i, " ".join(part)) for i, part in enumerate(np.array_split(words, 50))], "doc_id long, text string")
+    model = masked_lm.train_masked_model(corpus, rounds=0)
+    asked = ["w5", "m5", "r5", "never-seen", "r5 m5 m5", None]
+    texts = spark.createDataFrame([(7, t) for t in asked], "doc_id long, text string")
+    got = sorted((r.log_likelihood for r in masked_lm.score_documents(texts, model).collect()), reverse=True)
+    log = [np.log(n / len(words)) for n in (40, 20, 1, 0.5)]
+    assert got == pytest.approx([0, *log, log[2] + 2 * log[1]], abs=0.05)
+
+
 def test_hashes_of_equal_lines_are_equal():
     assert line_dedup.line_key(b"  A Shared Line\t") == b"a shared line"
     assert line_dedup.line_key("éééééééé".encode()) is None
