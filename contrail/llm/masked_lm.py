@@ -10,8 +10,8 @@ its place in the group, so that each prediction needs two small softmaxes.  A wo
 that shares its id gets the part of the id's probability that it has of the id's
 occurrences; a join with the counts of all words finds it.
 
-Training covers the whole corpus: in every round each Spark task trains a copy of
-the network on its part, and the copies are averaged by the words they have seen.
+Training covers every word of the corpus: in every round each Spark task trains a copy
+of the network on its part, and the copies are averaged by the words they have seen.
 """
 
 from __future__ import annotations
@@ -36,7 +36,14 @@ OUTSIDE = WORD_IDS
 #: A word that the network was not fitted on counts as so many occurrences.
 UNSEEN = 0.5
 REACH = 2
-BATCH = 8192
+#: Places looked at in one step of scoring and of training.
+SCORED, TRAINED = 1024, 256
+
+
+def _subtract_rows(table: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
+    """``np.subtract.at(table, rows, changes)`` cell by cell, which numpy does several times faster."""
+    width = table.shape[1]
+    np.subtract.at(table.reshape(-1), (rows[:, None] * width + np.arange(width)).ravel(), changes.ravel())
 
 
 @dataclass
@@ -63,10 +70,10 @@ class MaskedModel:
         in_group = share.sum(axis=1, keepdims=True)
         order = np.argsort(np.array(known, np.uint64))
         return MaskedModel(np.array(known, np.uint64)[order], order, shared, {
-            "left": rng.normal(0, 0.1, (WORD_IDS + 1, dim)).astype(np.float32),
-            "right": rng.normal(0, 0.1, (WORD_IDS + 1, dim)).astype(np.float32),
-            "group": np.zeros((dim, GROUPS), np.float32), "group_bias": np.log(in_group / share.sum()).T.astype(np.float32),
-            "member": np.zeros((dim, GROUPS), np.float32), "member_bias": np.log(share / in_group).astype(np.float32)})
+            "sides": rng.normal(0, 0.1, (WORD_IDS + 1, 2 * dim)).astype(np.float32),
+            "out": np.zeros((dim, 2 * GROUPS), np.float32),
+            "group_bias": np.log(in_group / share.sum()).T.astype(np.float32),
+            "member_bias": np.log(share / in_group).astype(np.float32)})
 
     def word_ids(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For groups of texts: ids with ``REACH`` outside marks around every text, the number of words of each, and all words' hashes."""
@@ -83,48 +90,55 @@ class MaskedModel:
             padded[np.arange(len(found)) + REACH * (1 + np.repeat(np.arange(len(counts)), counts))] = found
             yield padded, counts, hashes
 
-    def _hidden(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-        total = sum((self.weights["left"][ids[at - i]] + self.weights["right"][ids[at + i]]) / i for i in range(1, REACH + 1))
-        return np.tanh(total)
-
-    def _logits(self, hidden: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        w = self.weights
-        return hidden @ w["group"] + w["group_bias"], hidden @ w["member"] + w["member_bias"][group]
+    def _predict(self, near: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For a run of ids: which have ``REACH`` others on both sides and are words; their groups and places; hidden values; logits."""
+        w, size = self.weights, len(near) - 2 * REACH
+        left, right = np.split(w["sides"][near], 2, axis=1)
+        hidden = np.tanh(sum((left[REACH - i:][:size] + right[REACH + i:][:size]) / np.float32(i) for i in range(1, REACH + 1)))
+        inner = near[REACH:REACH + size]
+        at = np.flatnonzero(inner != OUTSIDE)
+        group, member = np.divmod(inner[at], GROUPS)
+        hidden = hidden[at]
+        logits = hidden @ w["out"]
+        logits[:, :GROUPS] += w["group_bias"]
+        logits[:, GROUPS:] += w["member_bias"][group]
+        return at, group, member, hidden, logits
 
     def log_probabilities(self, ids: np.ndarray) -> np.ndarray:
         """The log-probability of every word in a padded sequence, given its neighbours."""
-        places, out = np.flatnonzero(ids != OUTSIDE), []
-        for i in range(0, len(places), BATCH):
-            at = places[i:i + BATCH]
-            group, member = np.divmod(ids[at], GROUPS)
-            total = np.zeros(len(at), np.float32)
-            for logits, target in zip(self._logits(self._hidden(ids, at), group), (group, member)):
-                total += logits[np.arange(len(at)), target] - np.log(np.exp(logits).sum(axis=1))
-            out.append(total)
-        return np.concatenate(out) if out else np.zeros(0, np.float32)
-
-    def train(self, ids: np.ndarray, offset: int, stride: int, rate: float) -> int:
-        """One pass of gradient descent over every ``stride``-th word; returns how many."""
-        places, w = np.flatnonzero(ids != OUTSIDE)[offset % stride::stride], self.weights
-        for i in range(0, len(places), 256):
-            at = places[i:i + 256]
-            hidden = self._hidden(ids, at)
-            group, member = np.divmod(ids[at], GROUPS)
-            errors = []
-            for logits, target in zip(self._logits(hidden, group), (group, member)):
-                error = np.exp(logits - logits.max(axis=1, keepdims=True))
-                error /= error.sum(axis=1, keepdims=True)
-                error[np.arange(len(at)), target] -= 1
-                errors.append(error * np.float32(rate))
-            back = (errors[0] @ w["group"].T + errors[1] @ w["member"].T) * (1 - hidden * hidden)
-            for name, error in zip(("group", "member"), errors):
-                w[name] -= hidden.T @ error
-            w["group_bias"] -= errors[0].sum(axis=0)
-            np.subtract.at(w["member_bias"], group, errors[1])
+        out = [np.zeros(0, np.float32)]
+        for i in range(0, len(ids) - 2 * REACH, SCORED):
+            at, group, member, _, logits = self._predict(ids[i:i + SCORED + 2 * REACH])
+            row = np.arange(len(at))
+            chosen = logits[row, group] + logits[row, GROUPS + member]
+            out.append(chosen - np.log(np.exp(logits, out=logits).reshape(-1, 2, GROUPS).sum(axis=2)).sum(axis=1))
+        return np.concatenate(out)
+
+    def train(self, ids: np.ndarray, rate: float) -> int:
+        """One pass of gradient descent over every word of a padded sequence; returns how many."""
+        w, seen = self.weights, 0
+        dim = len(w["out"])
+        for i in range(0, len(ids) - 2 * REACH, TRAINED):
+            near = ids[i:i + TRAINED + 2 * REACH]
+            at, group, member, hidden, errors = self._predict(near)
+            row = np.arange(len(at))
+            errors -= errors.max(axis=1, keepdims=True)
+            halves = np.exp(errors, out=errors).reshape(-1, 2, GROUPS)
+            halves *= np.float32(rate) / halves.sum(axis=2, keepdims=True)
+            errors[row, group] -= np.float32(rate)
+            errors[row, GROUPS + member] -= np.float32(rate)
+            back = np.zeros((len(near) - 2 * REACH, dim), np.float32)
+            back[at] = (errors @ w["out"].T) * (1 - hidden * hidden)
+            w["out"] -= hidden.T @ errors
+            w["group_bias"] -= errors[:, :GROUPS].sum(axis=0)
+            _subtract_rows(w["member_bias"], group, errors[:, GROUPS:])
+            sides = np.zeros((len(near), 2 * dim), np.float32)
             for step in range(1, REACH + 1):
-                np.subtract.at(w["left"], ids[at - step], back / step)
-                np.subtract.at(w["right"], ids[at + step], back / step)
-        return len(places)
+                sides[REACH - step:][:len(back), :dim] += back / np.float32(step)
+                sides[REACH + step:][:len(back), dim:] += back / np.float32(step)
+            _subtract_rows(w["sides"], near, sides)
+            seen += len(at)
+        return seen
 
 
 @dataclass
@@ -149,11 +163,10 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
 
 
-def train_masked_model(documents: DataFrame, rounds: int = 2, stride: int = 8, rate: float = 0.01) -> FittedModel:
+def train_masked_model(documents: DataFrame, rounds: int = 2, rate: float = 0.01) -> FittedModel:
     """Fit the network on all documents.
 
-    Each round trains on every ``stride``-th word of every text, another one each
-    time.  The averaged weights, whose number is fixed, pass through the driver
+    Each round trains on every word of every text.  The averaged weights, whose number is fixed, pass through the driver
     between rounds; texts, counts and the copies of the tasks do not.
     """
     work_root(documents.sparkSession)
@@ -171,7 +184,7 @@ def train_masked_model(documents: DataFrame, rounds: int = 2, stride: int = 8, r
             own, seen = MaskedModel(model.known, model.ids, model.shared, {k: v.copy() for k, v in model.weights.items()}), 0
             for batch in batches:
                 for ids, _, _ in own.word_ids(batch.column("text")):
-                    seen += own.train(ids, turn * 3 + 1, stride, rate / (turn + 1))
+                    seen += own.train(ids, rate / (turn + 1))
             if seen:
                 flat = np.concatenate([own.weights[name].ravel() for name in names]).astype(np.float64)
                 yield pa.RecordBatch.from_arrays(

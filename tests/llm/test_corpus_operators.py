@@ -270,7 +270,7 @@ def test_masked_model_beats_word_frequencies(spark, docs, empty):
     languages = [[f"{p}{i}" for i in range(50)] for p in "ab"]
     rows = [(i, " ".join(rng.choice(languages[i % 2], 300))) for i in range(200)]
     corpus = spark.createDataFrame(rows, "doc_id long, text string")
-    untrained, trained = (masked_lm.train_masked_model(corpus, rounds=r, stride=1) for r in (0, 3))
+    untrained, trained = (masked_lm.train_masked_model(corpus, rounds=r) for r in (0, 3))
     mean = lambda model: masked_lm.score_documents(corpus, model).agg({"score": "avg"}).first()[0]
     assert mean(trained) > mean(untrained) + 0.3
     scored = masked_lm.score_documents(docs, trained).collect()
@@ -278,6 +278,14 @@ def test_masked_model_beats_word_frequencies(spark, docs, empty):
     assert masked_lm.score_documents(empty, masked_lm.train_masked_model(empty)).count() == 0
 
 
+def test_training_reaches_every_place_of_short_texts(spark):
+    rows = [(i, f"one two three four five {'a x' if i % 2 else 'b y'} end") for i in range(8000)]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string")
+    untrained, trained = (masked_lm.score_documents(corpus, m).agg({"score": "avg"}).first()[0] for m in (
+        masked_lm.train_masked_model(corpus, rounds=0), masked_lm.train_masked_model(corpus)))
+    assert trained > untrained + 1
+
+
 def test_every_word_is_scored_by_its_own_frequency(spark):
     rng = np.random.default_rng(3)
     times = {f"w{i}": 40 for i in range(masked_lm.OWN_IDS)} | {f"m{i}": 20 for i in range(800)} | {f"r{i}": 1 for i in range(4000)}
