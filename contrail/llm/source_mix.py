@@ -78,9 +78,11 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
     """Plan a mix of all ``documents``; see the module's text for the method.
 
     ``documents`` of the result has one row per input row: ``copy`` (hash of id and
-    text), ``doc_id``, ``size`` (words), ``source_size``, ``target`` (of its source) and
-    ``taken``, the words that the mix takes of it, repeats counted.  ``schedule`` has
-    ``slot``, ``source_no``, ``epoch``, ``block`` and ``words``.
+    text), ``doc_id``, ``size`` (words), ``source_size``, ``target`` (of its source),
+    ``source_no``, ``start`` (its first word's place in the stream of its source; null
+    without words) and ``taken``, the words that the mix takes of it, repeats counted.
+    ``schedule`` has ``slot``, ``source_no``, ``epoch``, ``block`` and ``words``.  A slot holds
+    the words of its source's stream from ``block * block_words`` on.
 
     A null text has no words, and a row without words is never taken.  A null source
     is a source of its own.  Equal input gives an equal mix.  Other columns are ignored.
@@ -131,9 +133,9 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
               .join(taken, ["source_no", "block"], "left"))
     used = F.coalesce(F.col("times") * (F.col("to") - F.col("from"))
                       + F.greatest(F.lit(0), F.least("to", "part") - F.col("from")), F.lit(0))
-    columns = ["copy", "doc_id", "size", "source_size", "target"]
-    result = (pieces.groupBy(*columns, "source_no", "start").agg(F.sum(used).cast("long").alias("taken")).select(*columns, "taken")
-              .union(rows.where("size = 0").select(*columns, F.lit(0).cast("long").alias("taken"))))
+    columns = ["copy", "doc_id", "size", "source_size", "target", "source_no"]
+    result = (pieces.groupBy(*columns, "start").agg(F.sum(used).cast("long").alias("taken"))
+              .union(rows.where("size = 0").select(*columns, F.lit(None).cast("long").alias("start"), F.lit(0).cast("long").alias("taken"))))
     result = kept.table(result, "mixed-documents")
     scratch.drop()
     return Mix(result, schedule.drop("whole"))

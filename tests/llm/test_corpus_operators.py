@@ -178,6 +178,14 @@ def test_mix_meets_its_targets(docs, rows, empty):
     assert all(abs(total - target) <= 0.5 for (_, target), total in totals.items())
     assert sum(target for _, target in totals) == pytest.approx(1.5 * sum(r.size for r in taken))
     assert _sorted(taken) == _sorted(source_mix.mix_sources(docs, block_words=64).documents.collect())
+    traced = Counter()
+    for slot in mix.schedule.collect():
+        first, last = slot.block * 64, slot.block * 64 + slot.words
+        inside = {(r.doc_id, r.start, r.source_no): min(last, r.start + r.size) - max(first, r.start) for r in taken
+                  if r.size and r.source_no == slot.source_no and r.start < last and r.start + r.size > first}
+        assert sum(inside.values()) == slot.words
+        traced.update(inside)
+    assert traced == Counter({(r.doc_id, r.start, r.source_no): r.taken for r in taken if r.taken})
     slots = [r.source_no for r in mix.schedule.orderBy("slot").collect()]
     main = Counter(slots).most_common(1)[0][0]
     half = slots[:len(slots) // 2].count(main) / slots.count(main)
