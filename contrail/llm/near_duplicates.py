@@ -240,10 +240,14 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
 def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one row left of every near-duplicate group, all columns kept.
 
-    The row with the group's smallest id stays.  Rows without an id all stay.
+    The row with the group's smallest id stays.  Rows without an id all stay.  Rows
+    that repeat an id are one document, so one of them stays and the other texts of
+    that id go, however different.  Which one does not depend on the order of the
+    rows: one with a text comes first, then the smallest hash of the text decides.
     """
     groups = near_duplicate_groups(documents, words, percent)
     gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("near_duplicate_id")).distinct()
-    kept = documents.where("doc_id is not null").join(
-        gone, F.col("doc_id") == F.col("near_duplicate_id"), "left_anti").dropDuplicates(["doc_id"])
+    order = F.struct(F.col("text").isNull(), F.xxhash64("text"), F.to_json(F.struct(*(c for c in documents.columns if c != "text"))))
+    kept = (documents.where("doc_id is not null").join(gone, F.col("doc_id") == F.col("near_duplicate_id"), "left_anti")
+            .groupBy("doc_id").agg(F.min_by(F.struct("*"), order).alias("first")).select("first.*"))
     return kept.unionByName(documents.where("doc_id is null"))

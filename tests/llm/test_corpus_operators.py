@@ -79,6 +79,14 @@ def test_near_duplicates_match_all_pairs(docs, rows, empty, words):
     assert {r.doc_id for r in kept.collect()} == {w[2] for w in want}
 
 
+def test_row_kept_of_a_repeated_id_does_not_depend_on_order(spark):
+    rows = [(1, None), (1, "one text"), (1, "quite another text"), (2, "a third text here")]
+    kept = [near_duplicates.drop_near_duplicates(spark.createDataFrame(r, "doc_id long, text string").coalesce(1)).collect()
+            for r in (rows, rows[::-1])]
+    assert _sorted(kept[0]) == _sorted(kept[1])
+    assert sorted(r.doc_id for r in kept[0]) == [1, 2] and all(r.text for r in kept[0])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (7, 7), (None, 3)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(links).collect()}
