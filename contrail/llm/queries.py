@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import (
-    decontamination, license_scan, line_dedup, masked_lm, near_duplicates, quality_classifier, quality_rules, source_mix,
-    token_files, url_filter)
+    decontamination, license_scan, line_dedup, masked_lm, near_duplicates, packing, quality_classifier, quality_rules,
+    source_divergence, source_mix, token_files, tokenizer_alignment, url_filter)
 from contrail.session import fresh_folder
 
 
@@ -108,3 +108,23 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document and whether enough of it is left after line cleaning."""
     return quality_rules.judge_documents(_read(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the pieces of all documents stand in sequences of 2048 tokens."""
+    packed = packing.pack_documents(_read(spark, data_dir, "documents"), word_tokenizer(), capacity=2048, end_id=0)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def source_term_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart the sources of every language are, and which terms each overuses most."""
+    return source_divergence.source_divergence(_read(spark, data_dir, "documents"), min_documents=30, most_terms=50)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer line up in every document."""
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return tokenizer_alignment.align_tokenizers(
+        _read(spark, data_dir, "documents"), (folder / "byte_bpe_50k.json").read_text(encoding="utf-8"),
+        (folder / "piece_bpe_32k.model").read_bytes(), groups=digest).documents.withColumnRenamed("groups", "groups_sha256")
