@@ -175,7 +175,8 @@ def source_divergence(documents: DataFrame, min_documents: int = 30, most_terms:
     found = scratch.table(counts.select("lang", "source", "term", "times").join(terms.drop("times"), ["lang", "term"])
                           .groupBy("lang", "source", "block").agg(F.sum("times").alias("in_block"), entries), "group-counts")
     sizes = found.groupBy("lang", "source").agg(F.sum("in_block").alias("n_times"))
-    groups = (texts.select("lang", "source").distinct()
+    # Stored first, so that the few groups, not all rows of a language, reach the task that numbers them.
+    groups = (scratch.table(texts.select("lang", "source").distinct(), "document-groups")
               .withColumn("tile", F.floor((F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1) / TILE_SOURCES).cast("int"))
               .join(langs.select("lang", "n_terms"), "lang", "left").join(sizes, ["lang", "source"], "left")
               .withColumn("size", F.coalesce("n_times", F.lit(0)) + SMOOTHING * F.coalesce("n_terms", F.lit(0))))
