@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from contrail.sinks.tables import ensure_database, save_table, table_row_counts
+from contrail.sinks.tables import ensure_database, publish, table_row_counts, write_version
 from contrail.sources.files import read_csv
 
 
@@ -16,8 +16,8 @@ from contrail.sources.files import read_csv
 class CsvSource:
     """The files behind one table, and how the table is stored.
 
-    ``null_token`` stands for null in these files only.  ``files`` bounds the number of
-    files written; raise it with the data.
+    ``null_token`` stands for null in these files only.  The table has ``files``
+    files, or more if those would grow too large.
     """
 
     table: str
@@ -32,21 +32,23 @@ def load_csv_folders(spark: SparkSession, sources: list[CsvSource], database: st
     """Replace the table of every source with the rows of its files.
 
     Lines that do not fit the declared columns go to ``<table>_quarantine`` with the
-    file they are from.  A header that differs from the columns stops the load.
+    file they are from.  All tables are replaced together at the end, so a header that
+    differs from the columns, or a failed write, changes none.
     Returns ``table_name`` and ``row_count`` of every table, quarantines included.
     """
     db = ensure_database(spark, database)
-    names = {}
+    names, written = {}, []
     for source in sources:
         lines = read_csv(spark, source.path, source.schema, source.null_token, refused="refused_line")
         # Both tables and the range sampling of the sorted write read the parsed lines.
         lines = lines.select("*", "_metadata.file_path").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            save_table(lines.where("refused_line is null").select(*source.schema.names),
-                       f"{db}.{source.table}", "orc", list(source.sort_by), source.files)
-            save_table(lines.where("refused_line is not null").select("file_path", "refused_line"),
-                       f"{db}.{source.table}_quarantine", "orc")
+            written.append(write_version(lines.where("refused_line is null").select(*source.schema.names),
+                                         f"{db}.{source.table}", "orc", list(source.sort_by), source.files))
+            written.append(write_version(lines.where("refused_line is not null").select("file_path", "refused_line"),
+                                         f"{db}.{source.table}_quarantine", "orc"))
         finally:
             lines.unpersist()
         names |= {t: f"{db}.{t}" for t in (source.table, f"{source.table}_quarantine")}
+    publish(spark, written)
     return table_row_counts(spark, names)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from contrail.functions.csv_fields import (
     int32_or_null, null_if_token, split_fields, strip_cr, unquote,
 )
-from contrail.sinks.tables import ensure_database, list_tables, save_table, table_row_counts
+from contrail.sinks.tables import (
+    TableVersion, ensure_database, list_tables, publish, save_table, table_row_counts, write_version)
 from contrail.sources import stored
 from contrail.sources.stored import AIRPORT_COLUMNS, ONTIME_COLUMNS, ONTIME_NAMES
 
@@ -191,25 +192,29 @@ def delivery_month(path: Column) -> Column:
     return F.regexp_extract(path, "/m([0-9]+)", 1).try_cast("int")
 
 
-def load_flights_table(spark: SparkSession, data_dir: str, database: str = WAREHOUSE_DB,
-                       files: int = 4) -> DataFrame:
-    """Parse delivered flight lines into the warehouse flights table.
-
-    Checks every file's header, writes the valid rows as ORC sorted by month
-    and day in at most ``files`` files and the refused lines to a quarantine
-    table beside it, and returns the stored rows.
-    """
-    lines = stored.landing_lines(spark, data_dir)
+def write_flights(lines: DataFrame, database: str, files: int) -> list[TableVersion]:
+    """Check every flight file's header and write the tables of rows and of refused lines, unpublished."""
     check_headers(file_lines(lines, path_prefix=FLIGHT_PREFIX), ONTIME_NAMES, False)
-    db = ensure_database(spark, database)
     # Both tables and the range sampling of the sorted write read the parsed
     # lines; keep them for the duration of the load so each line is parsed once.
     classified = classified_flight_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        save_table(valid_rows(classified), f"{db}.flights_raw", "orc", ["Month", "DayofMonth", "Year"], files)
-        save_table(refused_lines(classified), f"{db}.flights_quarantine", "orc")
+        return [write_version(valid_rows(classified), f"{database}.flights_raw", "orc", ["Month", "DayofMonth", "Year"], files),
+                write_version(refused_lines(classified), f"{database}.flights_quarantine", "orc")]
     finally:
         classified.unpersist()
+
+
+def load_flights_table(spark: SparkSession, data_dir: str, database: str = WAREHOUSE_DB,
+                       files: int = 4) -> DataFrame:
+    """Parse delivered flight lines into the warehouse flights table.
+
+    Checks every file's header, writes the valid rows as ORC sorted by month
+    and day and the refused lines to a quarantine table beside it, replaces both
+    tables together, and returns the stored rows.
+    """
+    db = ensure_database(spark, database)
+    publish(spark, write_flights(stored.landing_lines(spark, data_dir), db, files))
     return spark.table(f"{db}.flights_raw")
 
 
@@ -275,23 +280,31 @@ def parse_carrier_rows(lines: DataFrame) -> DataFrame:
     return kept.select(_dim_field(0).alias("Code"), _dim_field(1).alias("Description"))
 
 
+def write_airports(lines: DataFrame, database: str, files: int) -> TableVersion:
+    """Check the header of the airports file and write its table, unpublished."""
+    check_headers(file_lines(lines, path=AIRPORTS_FILE), [n for n, _ in AIRPORT_COLUMNS], True)
+    return write_version(parse_airport_rows(lines), f"{database}.airports", "orc", ["state", "airport"], files)
+
+
+def write_carriers(lines: DataFrame, database: str, files: int) -> TableVersion:
+    """Check the header of the carriers file and write its table, unpublished."""
+    check_headers(file_lines(lines, path=CARRIERS_FILE), ["Code", "Description"], True)
+    return write_version(parse_carrier_rows(lines), f"{database}.carriers", "orc", ["Code"], files)
+
+
 def load_airports_table(spark: SparkSession, data_dir: str, database: str = WAREHOUSE_DB,
                         files: int = 2) -> DataFrame:
     """Parse the delivered airports file into the warehouse airports table."""
-    lines = stored.landing_lines(spark, data_dir)
-    check_headers(file_lines(lines, path=AIRPORTS_FILE), [n for n, _ in AIRPORT_COLUMNS], True)
     db = ensure_database(spark, database)
-    save_table(parse_airport_rows(lines), f"{db}.airports", "orc", ["state", "airport"], files)
+    publish(spark, [write_airports(stored.landing_lines(spark, data_dir), db, files)])
     return spark.table(f"{db}.airports")
 
 
 def load_carriers_table(spark: SparkSession, data_dir: str, database: str = WAREHOUSE_DB,
                         files: int = 2) -> DataFrame:
     """Parse the delivered carriers file into the warehouse carriers table."""
-    lines = stored.landing_lines(spark, data_dir)
-    check_headers(file_lines(lines, path=CARRIERS_FILE), ["Code", "Description"], True)
     db = ensure_database(spark, database)
-    save_table(parse_carrier_rows(lines), f"{db}.carriers", "orc", ["Code"], files)
+    publish(spark, [write_carriers(stored.landing_lines(spark, data_dir), db, files)])
     return spark.table(f"{db}.carriers")
 
 
@@ -299,14 +312,15 @@ def load_warehouse(spark: SparkSession, data_dir: str, database: str = WAREHOUSE
                    files: int = 4) -> DataFrame:
     """Load flights, airports and carriers files into one database, replacing old tables.
 
-    The flights go to at most ``files`` files; raise it with the data.  Returns one row
-    per written table with the rows it holds after the write.
+    The tables are replaced together once all are written, so a wrong header or a
+    failed write changes none.  The flights go to ``files`` files, or to more if those would
+    grow too large.  Returns one row per table with the rows it holds after the write.
     """
-    load_flights_table(spark, data_dir, database, files)
-    load_airports_table(spark, data_dir, database)
-    load_carriers_table(spark, data_dir, database)
-    present = {r["table_name"] for r in list_tables(spark, database).collect()}
-    names = {t: f"{database}.{t}" for t in ("flights_raw", "airports", "carriers")}
+    lines, db = stored.landing_lines(spark, data_dir), ensure_database(spark, database)
+    small = [write_carriers(lines, db, 2), write_airports(lines, db, 2)]
+    publish(spark, small + write_flights(lines, db, files))
+    present = {r["table_name"] for r in list_tables(spark, db).collect()}
+    names = {t: f"{db}.{t}" for t in ("flights_raw", "airports", "carriers")}
     missing = set(names) - present
     if missing:
         raise RuntimeError(f"tables missing after the load: {sorted(missing)}")
@@ -367,7 +381,7 @@ def infer_column_types(lines: DataFrame, source: str, header: list[str], token:
 
 
 def csv_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column types of each delivered CSV source, inferred from header and values."""
+    """Column types of each delivered CSV source, inferred from header and values; none for a source without files."""
     lines = stored.landing_lines(spark, data_dir)
     parts = []
     for source, where, token in CSV_SOURCES:
@@ -379,8 +393,8 @@ def csv_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         if not header_text:
             continue
         parts.append(infer_column_types(chosen, source, list(header_text[0]["h"]), token))
-    out = parts[0]
-    for part in parts[1:]:
+    out = spark.createDataFrame([], "source string, position int, column_name string, inferred_type string")
+    for part in parts:
         out = out.unionByName(part)
     return out
 

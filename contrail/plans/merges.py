@@ -227,11 +227,11 @@ def airports_parquet_copy(spark: SparkSession, data_dir: str, state: str = "AK",
     """Copy airports to a Parquet folder and a sorted Parquet table; read back one state.
 
     The state filter is pushed into the Parquet scan of the saved table, whose
-    files are sorted by state, so row groups of other states are skipped.  The folder
-    belongs to this application; a second call replaces it.
+    files are sorted by state, so row groups of other states are skipped.  Another call
+    replaces both copies.
     """
     airports = stored.airports(spark, data_dir)
-    folder = f"{work_root(spark)}/airports-parquet-{spark.sparkContext.applicationId}"
+    folder = f"{work_root(spark)}/airports-parquet"
     write_files(airports, folder, 2, "parquet")
     db = ensure_database(spark, database)
     save_table(airports, f"{db}.airports_parquet", "parquet", ["state", "airport"], 2)
