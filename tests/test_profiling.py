@@ -4,6 +4,7 @@ import pytest
 
 from contrail.operators import histogram as hist
 from contrail.operators import profile
+from contrail.operators import sampling
 from contrail.plans import profiling
 from tests.compare import assert_same_rows
 from tests.conftest import duck_over
@@ -91,6 +92,21 @@ def test_samples_follow_their_laws(spark, small_dir):
     assert abs(len(every) - 0.1 * m) <= 4 * math.sqrt(m * 0.09)
 
 
+def test_samples_do_not_depend_on_input_splits(spark, small_dir):
+    delays = spark.read.parquet(f"{small_dir}/ontime.parquet").select("DepDelay", "Origin")
+    samples = [sorted(map(tuple, sampling.bernoulli(df, 0.1, 30).collect()), key=repr)
+               for df in (delays.coalesce(1), delays.repartition(7), delays.orderBy("DepDelay"))]
+    assert samples[0] == samples[1] == samples[2]
+
+
+def test_copies_are_sampled_one_by_one(spark):
+    rows = spark.range(40_000).selectExpr("if(id < 30000, 'hot', string(id % 100)) AS n", "CAST(null AS double) AS block")
+    kept = sampling.bernoulli(rows, 0.25, 1).groupBy("n").count().collect()
+    assert all(abs(r["count"] - share) <= 4.5 * math.sqrt(share * 0.75)
+               for r in kept for share in [7500 if r.n == "hot" else 25])
+    assert sampling.bernoulli(rows, 1.0, 1).count() == 40_000 and sampling.bernoulli(rows.limit(0), 0.5, 1).count() == 0
+
+
 def test_estimates_within_bounds(spark, small_dir):
     con = duck_over(small_dir)
     exact = dict(con.execute("SELECT UniqueCarrier, count(DISTINCT CASE WHEN TailNum <> '' THEN TailNum END) "
