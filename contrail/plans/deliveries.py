@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,15 +96,33 @@ def publish_figures(flights: DataFrame, table: str) -> None:
         .write.format("parquet").partitionBy("Year", "Month").mode("overwrite").saveAsTable(table)
 
 
+def grown_months(flights: DataFrame, published: DataFrame) -> Column:
+    """A filter for the months with more ``flights`` than their ``published`` figures cover.
+
+    Counting reads no column but the partition's own.  The months found are few enough for a
+    filter, which then limits the partitions that are read.
+    """
+    months = flights.groupBy("Year", "Month").agg(F.count(F.lit(1)).alias("n"))
+    known = published.groupBy(F.col("Year").alias("y"), F.col("Month").alias("m")).agg(F.sum("nb_flights").alias("known"))
+    grown = months.join(known, F.col("Year").eqNullSafe(F.col("y")) & F.col("Month").eqNullSafe(F.col("m")), "left").where(
+        F.col("n") > F.coalesce("known", F.lit(0)))
+    found = F.lit(False)
+    for year, month in grown.select("Year", "Month").collect():
+        found |= F.col("Year").eqNullSafe(F.lit(year)) & F.col("Month").eqNullSafe(F.lit(month))
+    return found
+
+
 def restate_figures(flights: DataFrame, table: str) -> DataFrame:
     """Bring the published figures in ``table`` up to date with ``flights``, which only ever gains records.
 
     Returns the figures before and after for every month and carrier that gained records.
-    Only the months that hold such a group are written again, so a second call with the
+    Only the months that hold such a group are read and written again, so a second call with the
     same flights returns nothing and changes nothing.
     """
     spark = flights.sparkSession
-    old = spark.table(table).select(*[F.col(c).alias(f"old_{c}") for c in GROUP], *[F.col(c).alias(f"{c}_before") for c in FIGURES])
+    grown = grown_months(flights, spark.table(table))
+    flights = flights.where(grown)
+    old = spark.table(table).where(grown).select(*[F.col(c).alias(f"old_{c}") for c in GROUP], *[F.col(c).alias(f"{c}_before") for c in FIGURES])
     new = monthly_figures(flights).select(*GROUP, *[F.col(c).alias(f"{c}_after") for c in FIGURES])
     same_group = [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in GROUP]
     both = materialise(new.join(old, same_group, "left").withColumn("nb_flights_before", F.coalesce("nb_flights_before", F.lit(0)))

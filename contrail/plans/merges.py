@@ -140,9 +140,13 @@ def _months_of(records: DataFrame) -> Column:
     return month.isNull() if first is None else month.isNull() | month.between(first, last)
 
 
-def _by_month(records: DataFrame, pieces: int = 4) -> DataFrame:
-    """Bring the records of a month together in at most ``pieces`` tasks, so a write makes few files."""
-    return records.repartition("Year", "Month", F.pmod(F.xxhash64("FlightNum", "TailNum", "DayofMonth"), F.lit(pieces)))
+def _by_month(records: DataFrame) -> DataFrame:
+    """Bring the records of a month together, in as many tasks as their measured size asks for.
+
+    Adaptive execution cuts a large month into tasks of about
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` and joins small months.
+    """
+    return records.hint("rebalance", "Year", "Month")
 
 
 def apply_flight_delivery(spark: SparkSession, lines: DataFrame, database: str) -> None:

@@ -9,6 +9,9 @@ the job's output as a DataFrame, which matches the batch job of the same name.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +20,20 @@ from pyspark.sql import types as T
 from contrail.functions.flight_expressions import operated, percent, rounded_hour
 from contrail.plans import ingest, lookups
 from contrail.session import fresh_folder
+from contrail.sinks.tables import ensure_database
 from contrail.sources import stored
 from contrail.streaming import runner
 
 
 # --------------------------------------------------------------------------- ingest
 
-def ingest_flight_lines(spark: SparkSession, data_dir: str, flights_out: str,
-                        quarantine_out: str, checkpoint: str) -> None:
+def ingest_flight_lines(spark: SparkSession, data_dir: str, flights_out: str, quarantine_out: str, checkpoint: str,
+                        write: Callable[[DataFrame, str, int], None] = runner.write_batch) -> None:
     """Load arriving flight lines: valid rows to ``flights_out``, refused lines to quarantine.
 
+    The outputs are folders, or catalog tables with ``write=runner.table_writer(spark)``.
     Every rule is per line (the header is line 1 of its file), so the stream
-    needs no state.  Each micro-batch is parsed once and has a ``batch_id`` folder in
+    needs no state.  Each micro-batch is parsed once and has a ``batch_id`` partition in
     both outputs, which it replaces if it runs again.  A header that differs from the
     expected columns stops the stream before anything of its batch is written.
     """
@@ -36,8 +41,8 @@ def ingest_flight_lines(spark: SparkSession, data_dir: str, flights_out: str,
         ingest.check_headers(ingest.file_lines(batch, path_prefix=ingest.FLIGHT_PREFIX), stored.ONTIME_NAMES, False)
         classified = ingest.classified_flight_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            runner.write_batch(ingest.valid_rows(classified), flights_out, batch_id)
-            runner.write_batch(ingest.refused_lines(classified), quarantine_out, batch_id)
+            write(ingest.valid_rows(classified), flights_out, batch_id)
+            write(ingest.refused_lines(classified), quarantine_out, batch_id)
         finally:
             classified.unpersist()
 
@@ -45,10 +50,14 @@ def ingest_flight_lines(spark: SparkSession, data_dir: str, flights_out: str,
 
 
 def stream_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered flight lines loaded as a stream; returns the loaded rows."""
-    root = fresh_folder(spark, "stream-ingest")
-    ingest_flight_lines(spark, data_dir, f"{root}/flights", f"{root}/quarantine", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/flights").drop("batch_id")
+    """Delivered flight lines loaded into tables as a stream; returns the loaded rows.
+
+    Each call starts a database of its own with the tables ``flights`` and ``flights_quarantine``.
+    """
+    db = ensure_database(spark, f"flight_stream_{uuid.uuid4().hex[:10]}")
+    ingest_flight_lines(spark, data_dir, f"{db}.flights", f"{db}.flights_quarantine",
+                        fresh_folder(spark, "stream-ingest"), runner.table_writer(spark))
+    return spark.table(f"{db}.flights").drop("batch_id")
 
 
 # --------------------------------------------------------------------------- running aggregates
@@ -140,32 +149,31 @@ def stream_requests_per_hour(spark: SparkSession, data_dir: str, lateness: str =
 
 # --------------------------------------------------------------------------- lookup services
 
-def _answer_new_requests(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
-                         answer, schema) -> None:
-    """Answer the requests of one micro-batch that no earlier batch answered.
+def _answer_requests(requests: DataFrame, answer: Callable[[DataFrame], DataFrame], out: str, checkpoint: str) -> None:
+    """Answer every request of a stream once, by its first arrival.
 
-    Within the batch the first arrival of each request_id decides; requests
-    answered by an earlier batch are skipped, so a retry is never answered
-    twice, and a re-run of this batch sees the same earlier batches.
+    The stream's state keeps for each request_id its first arrival and the times of the first and last
+    micro-batch that had it (Spark gives a batch one time, also when it runs again).  A
+    batch answers the ids that it is the first to have, so retries need no look at earlier answers.
+    The state grows with the number of ids; for many, use Spark's RocksDB state store.
     """
-    parsed = lookups.parse_requests(batch)
-    earlier = runner.read_batches(spark, out, schema).where(F.col("batch_id") < batch_id)
-    fresh = parsed.join(earlier.select("request_id"), "request_id", "left_anti")
-    runner.write_batch(answer(fresh), out, batch_id)
+    timed = requests.where("request_id is not null").withColumn("batch_time", F.current_timestamp())
+    arrivals = timed.groupBy("request_id").agg(
+        lookups.first_arrival(), F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.where("first_batch = last_batch").select("request_id", "arrival.*")
+        runner.write_batch(answer(lookups.typed_requests(fresh)), out, batch_id)
+
+    runner.each_batch(arrivals, handle, checkpoint, output_mode="update",
+                      state_partitions=requests.sparkSession.sparkContext.defaultParallelism)
 
 
 def serve_airport_requests(spark: SparkSession, data_dir: str, out: str, checkpoint: str) -> None:
     """Answer airport lookup requests as they arrive, each request once."""
     airports = stored.airports(spark, data_dir)
     requests = runner.stream_table(spark, data_dir, "lookup_requests")
-    schema = _schema("request_id bigint, valid boolean, found boolean, airport string, city string, "
-                     "state string, country string, lat double, long double")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _answer_new_requests(spark, batch, batch_id, out,
-                             lambda p: lookups.answer_airport_requests(p, airports), schema)
-
-    runner.each_batch(requests, handle, checkpoint)
+    _answer_requests(requests, lambda p: lookups.answer_airport_requests(p, airports), out, checkpoint)
 
 
 def stream_airport_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,13 +193,7 @@ def serve_flight_requests(spark: SparkSession, data_dir: str, routes_path: str,
     routes = spark.read.parquet(routes_path)
     airports = stored.airports(spark, data_dir)
     requests = runner.stream_table(spark, data_dir, "lookup_requests")
-    schema = _schema("request_id bigint, valid boolean, response string")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _answer_new_requests(spark, batch, batch_id, out,
-                             lambda p: lookups.answer_flight_requests(p, routes, airports), schema)
-
-    runner.each_batch(requests, handle, checkpoint)
+    _answer_requests(requests, lambda p: lookups.answer_flight_requests(p, routes, airports), out, checkpoint)
 
 
 def stream_flight_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,21 @@ def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
 
+def table_writer(spark: SparkSession) -> Callable[[DataFrame, str, int], None]:
+    """A writer like ``write_batch`` for catalog tables, where each micro-batch has its own partition.
+
+    Streams run in a copy of the session; ``spark`` is the one whose readers shall see new files at once.
+    """
+    def write(df: DataFrame, table: str, batch_id: int) -> None:
+        rows = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if not spark.catalog.tableExists(table):
+            rows.limit(0).write.format("parquet").partitionBy("batch_id").saveAsTable(table)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+        spark.catalog.refreshTable(table)
+
+    return write
+
+
 def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
     """All rows written by ``write_batch``, with their ``batch_id``.
 

@@ -37,6 +37,17 @@ def test_restating_twice_changes_nothing(spark, small_dir):
     assert_same_rows(spark.table(table), once)
 
 
+def test_restating_reads_only_months_that_grew(spark, small_dir):
+    db = ensure_database(spark, f"restate_test_{uuid.uuid4().hex[:8]}")
+    merges.start_flights_table(spark, stored.ontime(spark, small_dir), db)
+    flights = spark.table(f"{db}.flights")
+    deliveries.publish_figures(flights.where("Month <> 4"), f"{db}.monthly_figures")
+    grown = flights.where(deliveries.grown_months(flights, spark.table(f"{db}.monthly_figures")))
+    assert {(r.Year, r.Month) for r in grown.select("Year", "Month").distinct().collect()} == {(2019, 4)}
+    plan = grown._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "Month" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_layouts_conform_by_name(spark):
     # Made-up files: other order and case, one column too few, one too many.
     schema = T.StructType.fromDDL("Month int, TailNum string")

@@ -1,10 +1,12 @@
 import os
 import tempfile
+import uuid
 
 import pytest
 
 from contrail.plans import ingest, lookups, reports
-from contrail.streaming import jobs
+from contrail.sinks.tables import ensure_database
+from contrail.streaming import jobs, runner
 from tests.compare import assert_same_rows
 
 PAIRS = [
@@ -135,3 +137,30 @@ def test_flight_service_restart_answers_each_request_once(spark, small_dir):
     answers = spark.read.parquet(out).drop("batch_id")
     assert answers.count() == answers.select("request_id").distinct().count()
     assert_same_rows(answers, lookups.flight_lookup_service(spark, small_dir).collect())
+
+
+def test_ingest_run_again_replaces_its_table_partitions(spark, small_dir):
+    """After a lost checkpoint the same batch runs again and must not add rows twice."""
+    db = ensure_database(spark, f"stream_tables_{uuid.uuid4().hex[:8]}")
+    want = {"flights": ingest.load_flights_table(spark, small_dir).collect(), "refused": ingest.quarantine_flight_lines(spark, small_dir).collect()}
+    for _ in range(2):
+        jobs.ingest_flight_lines(spark, small_dir, f"{db}.flights", f"{db}.refused", tempfile.mkdtemp(), runner.table_writer(spark))
+        for table, rows in want.items():
+            assert_same_rows(spark.table(f"{db}.{table}").drop("batch_id"), rows)
+
+
+def test_new_batch_reads_no_earlier_answers(spark, small_dir):
+    """Earlier answers may be moved away; retries still get none."""
+    work = tempfile.mkdtemp(prefix="stream-state-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    os.symlink(f"{small_dir}/airports.parquet", os.path.join(landing, "airports.parquet"))
+    part1, part2 = _split_requests(spark, small_dir, os.path.join(work, "split"))
+    os.symlink(part1, os.path.join(landing, "lookup_requests-1.parquet"))
+    checkpoint = os.path.join(work, "checkpoint")
+    jobs.serve_airport_requests(spark, landing, os.path.join(work, "first"), checkpoint)
+    os.symlink(part1, os.path.join(landing, "lookup_requests-2-retries.parquet"))
+    os.symlink(part2, os.path.join(landing, "lookup_requests-3.parquet"))
+    jobs.serve_airport_requests(spark, landing, os.path.join(work, "second"), checkpoint)
+    first, second = ({r.request_id for r in spark.read.parquet(os.path.join(work, out)).collect()} for out in ("first", "second"))
+    assert first and second and not first & second
