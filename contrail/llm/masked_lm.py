@@ -163,7 +163,7 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
 
 
-def train_masked_model(documents: DataFrame, rounds: int = 2, rate: float = 0.01) -> FittedModel:
+def train_masked_model(documents: DataFrame, rounds: int = 1, rate: float = 0.01) -> FittedModel:
     """Fit the network on all documents.
 
     Each round trains on every word of every text.  The averaged weights, whose number is fixed, pass through the driver
