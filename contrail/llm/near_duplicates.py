@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm.components import connected_components
 from contrail.llm.scratch import ScratchTables
+from contrail.llm.sql_text import unused_name
 from contrail.llm.word_arrays import LOWER, NOT_SPACE, span_hashes, text_chunks, window_hashes, word_spans
 
 BANDS, BAND_ROWS = 32, 6
@@ -246,8 +247,9 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80
     rows: one with a text comes first, then the smallest hash of the text decides.
     """
     groups = near_duplicate_groups(documents, words, percent)
-    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("near_duplicate_id")).distinct()
+    name = unused_name(documents, "near_duplicate_id")
+    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(name)).distinct()
     order = F.struct(F.col("text").isNull(), F.xxhash64("text"), F.to_json(F.struct(*(c for c in documents.columns if c != "text"))))
-    kept = (documents.where("doc_id is not null").join(gone, F.col("doc_id") == F.col("near_duplicate_id"), "left_anti")
+    kept = (documents.where("doc_id is not null").join(gone, F.col("doc_id") == F.col(name), "left_anti")
             .groupBy("doc_id").agg(F.min_by(F.struct("*"), order).alias("first")).select("first.*"))
     return kept.unionByName(documents.where("doc_id is null"))

@@ -87,6 +87,11 @@ def test_row_kept_of_a_repeated_id_does_not_depend_on_order(spark):
     assert sorted(r.doc_id for r in kept[0]) == [1, 2] and all(r.text for r in kept[0])
 
 
+def test_column_names_of_the_operator_may_be_taken(spark):
+    rows = spark.createDataFrame([(1, "some text", 7), (2, "some text", 8)], "doc_id long, text string, near_duplicate_id long")
+    assert list(map(tuple, near_duplicates.drop_near_duplicates(rows).collect())) == [(1, "some text", 7)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (7, 7), (None, 3)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(links).collect()}
