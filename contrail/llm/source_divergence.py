@@ -166,6 +166,7 @@ def source_divergence(documents: DataFrame, min_documents: int = 30, most_terms:
     ordered = Window.partitionBy("lang", "block").orderBy(F.desc("times"), "term")
     terms = kept.table(
         terms.join(langs, "lang").withColumn("block", F.pmod(F.xxhash64("term"), F.ceil(F.col("n_terms") / BLOCK_TERMS)).cast("int"))
+        .repartition("lang", "block")  # else the join's partitioning would order a whole language in one task
         .select("lang", "term", "times", "block", (F.row_number().over(ordered) - 1).alias("place")), "ordered-terms")
 
     entries = F.collect_list(F.struct("place", "times")).alias("found")
