@@ -38,6 +38,9 @@ UNSEEN = 0.5
 REACH = 2
 #: Places looked at in one step of scoring and of training.
 SCORED, TRAINED = 1024, 256
+#: Training cuts logits to the first and adds the second to the sums of their exponentials, so that quotients stay finite.
+LARGEST, LEAST = np.float32(60), np.float32(1e-30)
+ONES = np.ones(GROUPS, np.float32)
 
 
 def _subtract_rows(table: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
@@ -69,11 +72,12 @@ class MaskedModel:
         share = share.reshape(GROUPS, GROUPS)
         in_group = share.sum(axis=1, keepdims=True)
         order = np.argsort(np.array(known, np.uint64))
+        weights = rng.normal(0, 0.1, (2, WORD_IDS + 1, dim)).astype(np.float32)
+        silent = np.zeros((dim, GROUPS))
         return MaskedModel(np.array(known, np.uint64)[order], order, shared, {
-            "sides": rng.normal(0, 0.1, (WORD_IDS + 1, 2 * dim)).astype(np.float32),
-            "out": np.zeros((dim, 2 * GROUPS), np.float32),
-            "group_bias": np.log(in_group / share.sum()).T.astype(np.float32),
-            "member_bias": np.log(share / in_group).astype(np.float32)})
+            "sides": weights.reshape(-1, dim),
+            "group": np.vstack([silent, np.log(in_group / share.sum()).T]).astype(np.float32),
+            "member": np.vstack([silent, np.log(share / in_group)]).astype(np.float32)})
 
     def word_ids(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For groups of texts: ids with ``REACH`` outside marks around every text, the number of words of each, and all words' hashes."""
@@ -91,52 +95,60 @@ class MaskedModel:
             yield padded, counts, hashes
 
     def _predict(self, near: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For a run of ids: which have ``REACH`` others on both sides and are words; their groups and places; hidden values; logits."""
+        """For a run of ids: which have ``REACH`` others on both sides and are words; their groups and places; inputs and both logits.
+
+        The inputs of a word are its hidden values and a mark at its group; the group is predicted from
+        the hidden values and a constant, the place from all inputs.
+        """
         w, size = self.weights, len(near) - 2 * REACH
-        left, right = np.split(w["sides"][near], 2, axis=1)
+        left, right = w["sides"][near], w["sides"][near + (WORD_IDS + 1)]
         hidden = np.tanh(sum((left[REACH - i:][:size] + right[REACH + i:][:size]) / np.float32(i) for i in range(1, REACH + 1)))
         inner = near[REACH:REACH + size]
         at = np.flatnonzero(inner != OUTSIDE)
         group, member = np.divmod(inner[at], GROUPS)
-        hidden = hidden[at]
-        logits = hidden @ w["out"]
-        logits[:, :GROUPS] += w["group_bias"]
-        logits[:, GROUPS:] += w["member_bias"][group]
-        return at, group, member, hidden, logits
+        dim = hidden.shape[1]
+        inputs = np.zeros((len(at), dim + GROUPS), np.float32)
+        inputs[:, :dim] = hidden[at]
+        inputs[np.arange(len(at)), dim + group] = 1
+        hidden = inputs[:, :dim]
+        by_group, by_member = hidden @ w["group"][:dim], hidden @ w["member"][:dim]
+        by_group += w["group"][dim]
+        by_member += w["member"][dim + group]
+        return at, group, member, inputs, by_group, by_member
 
     def log_probabilities(self, ids: np.ndarray) -> np.ndarray:
         """The log-probability of every word in a padded sequence, given its neighbours."""
         out = [np.zeros(0, np.float32)]
         for i in range(0, len(ids) - 2 * REACH, SCORED):
-            at, group, member, _, logits = self._predict(ids[i:i + SCORED + 2 * REACH])
+            at, group, member, _, *logits = self._predict(ids[i:i + SCORED + 2 * REACH])
             row = np.arange(len(at))
-            chosen = logits[row, group] + logits[row, GROUPS + member]
-            out.append(chosen - np.log(np.exp(logits, out=logits).reshape(-1, 2, GROUPS).sum(axis=2)).sum(axis=1))
+            chosen = logits[0][row, group] + logits[1][row, member]
+            out.append(chosen - sum(np.log(np.exp(each, out=each) @ ONES) for each in logits))
         return np.concatenate(out)
 
     def train(self, ids: np.ndarray, rate: float) -> int:
         """One pass of gradient descent over every word of a padded sequence; returns how many."""
         w, seen = self.weights, 0
-        dim = len(w["out"])
+        dim = w["sides"].shape[1]
         for i in range(0, len(ids) - 2 * REACH, TRAINED):
             near = ids[i:i + TRAINED + 2 * REACH]
-            at, group, member, hidden, errors = self._predict(near)
+            at, group, member, inputs, *errors = self._predict(near)
             row = np.arange(len(at))
-            errors -= errors.max(axis=1, keepdims=True)
-            halves = np.exp(errors, out=errors).reshape(-1, 2, GROUPS)
-            halves *= np.float32(rate) / halves.sum(axis=2, keepdims=True)
-            errors[row, group] -= np.float32(rate)
-            errors[row, GROUPS + member] -= np.float32(rate)
+            for each, right in zip(errors, (group, member)):
+                np.exp(np.minimum(each, LARGEST, out=each), out=each)
+                each *= (np.float32(rate) / (each @ ONES + LEAST))[:, None]
+                each[row, right] -= np.float32(rate)
+            hidden = inputs[:, :dim]
             back = np.zeros((len(near) - 2 * REACH, dim), np.float32)
-            back[at] = (errors @ w["out"].T) * (1 - hidden * hidden)
-            w["out"] -= hidden.T @ errors
-            w["group_bias"] -= errors[:, :GROUPS].sum(axis=0)
-            _subtract_rows(w["member_bias"], group, errors[:, GROUPS:])
-            sides = np.zeros((len(near), 2 * dim), np.float32)
+            back[at] = (errors[0] @ w["group"][:dim].T + errors[1] @ w["member"][:dim].T) * (1 - hidden * hidden)
+            w["group"][:dim] -= hidden.T @ errors[0]
+            w["group"][dim] -= np.ones(len(at), np.float32) @ errors[0]
+            w["member"] -= inputs.T @ errors[1]
+            sides = np.zeros((2, len(near), dim), np.float32)
             for step in range(1, REACH + 1):
-                sides[REACH - step:][:len(back), :dim] += back / np.float32(step)
-                sides[REACH + step:][:len(back), dim:] += back / np.float32(step)
-            _subtract_rows(w["sides"], near, sides)
+                sides[0, REACH - step:][:len(back)] += back / np.float32(step)
+                sides[1, REACH + step:][:len(back)] += back / np.float32(step)
+            _subtract_rows(w["sides"], np.concatenate([near, near + (WORD_IDS + 1)]), sides)
             seen += len(at)
         return seen
 
