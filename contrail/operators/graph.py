@@ -67,6 +67,57 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labels
 
 
+def shortest_path_trees(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """A breadth-first tree for every component: (node, path), the nodes from the root to ``node``.
+
+    ``labels`` is a result of ``connected_components``; the node that names a component is its root.
+    ``links`` (src, dst) has both directions.
+    """
+    frontier = reached = materialise(labels.where("node = label").select("node", F.array("node").alias("path")))
+    while not frontier.isEmpty():
+        step = (frontier.join(links, frontier["node"] == links["src"]).groupBy("dst").agg(F.min("path").alias("path"))
+                .select(F.col("dst").alias("node"), F.concat("path", F.array("dst")).alias("path")))
+        frontier = materialise(step.join(reached, "node", "left_anti"))
+        reached = materialise(reached.unionByName(frontier))
+    return reached
+
+
+def removal_impact(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """What removing each node does to its undirected component: (node, cut_off).
+
+    ``cut_off`` counts the other nodes outside the largest part that remains; it is 0 where they stay together.
+
+    All nodes are judged at once, from one breadth-first tree.  Every link outside the tree closes a
+    ring with it, and tree links in overlapping rings hold together.  So the subtrees below a node
+    stay connected exactly if their links to it hold together, and keep their way to the rest if
+    these also hold together with its own link upwards.  The rows grow with the links times the
+    depth of the tree, and so do the rounds with the depth: right for networks of few hops.
+    """
+    links = edges.where("src <> dst").select("src", "dst")
+    links = materialise(links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    tree = shortest_path_trees(connected_components(nodes, links), links)
+    below = materialise(tree.select(F.explode("path").alias("node")).groupBy("node").agg(F.count("*").alias("size")))
+
+    ends = tree.select(F.col("node").alias("dst"), F.col("path").alias("other"))
+    rings = (links.where("src < dst").join(tree.withColumnRenamed("node", "src"), "src").join(ends, "dst")
+             .withColumn("shared", F.size(F.array_intersect("path", "other")))
+             # A tree link joins a node with its parent, whose whole path it shares.
+             .where("shared < size(path) and shared < size(other)")
+             .select(F.get("path", F.col("shared")).alias("src"), F.explode(F.expr(
+                 "concat(slice(path, shared + 1, size(path)), slice(other, shared + 1, size(other)))")).alias("dst")))
+    # A tree link goes by its lower node.
+    held = connected_components(tree.where("size(path) > 1").select("node"), rings.distinct())
+
+    upwards = held.select(F.col("node").alias("parent"), F.col("label").alias("own"))
+    parts = (tree.where("size(path) > 1").select("node", F.element_at("path", -2).alias("parent"))
+             .join(held, "node").join(below, "node").groupBy("parent", "label").agg(F.sum("size").alias("size"))
+             .join(upwards, "parent", "left").where("own is null or own <> label")
+             .groupBy(F.col("parent").alias("node")).agg(F.sum("size").alias("hanging"), F.max("size").alias("largest")))
+    whole = below.select(F.col("node").alias("root"), (F.col("size") - 1).alias("others"))
+    return (tree.select("node", F.get("path", F.lit(0)).alias("root")).join(whole, "root").join(parts, "node", "left")
+            .select("node", F.coalesce(F.expr("others - greatest(others - hanging, largest)"), F.lit(0)).alias("cut_off")))
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
              max_rounds: int = 500, checkpoint_every: int = 1) -> DataFrame:
     """Weighted PageRank: (node, rank), ranks summing to 1.

@@ -47,6 +47,18 @@ def airport_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.select(F.col("node").alias("code"), F.col("label").alias("component"))
 
 
+def airport_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many airports each airport's closure would cut off from the route network, with its flights.
+
+    ``nb_flights`` counts the flights that start or end there, repeated records included.
+    """
+    edges = _cut_edges(route_edges(stored.ontime(spark, data_dir)))
+    traffic = (edges.select(F.explode(F.array_distinct(F.array("src", "dst"))).alias("node"), "weight")
+               .groupBy("node").agg(F.sum("weight").alias("nb_flights")))
+    return (graph.removal_impact(traffic.select("node"), edges).join(traffic, "node")
+            .select(F.col("node").alias("code"), F.col("cut_off").alias("n_cut_off"), "nb_flights"))
+
+
 def airport_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic-weighted PageRank of every airport in the route network."""
     flights = stored.ontime(spark, data_dir)

@@ -4,6 +4,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from contrail.operators import graph
 from contrail.plans import network
 
 
@@ -36,6 +37,51 @@ def test_hops_match_breadth_first_search(spark, base):
     assert got == want
 
 
+def _cut_off(adj, closed):
+    """Sizes of the parts that the neighbours of ``closed`` fall into, without the largest, by search."""
+    seen, parts = {closed}, []
+    for start in adj[closed]:
+        if start in seen:
+            continue
+        seen.add(start)
+        part = [start]
+        for u in part:
+            fresh = adj[u] - seen
+            seen |= fresh
+            part += fresh
+        parts.append(len(part))
+    return sum(parts) - max(parts, default=0)
+
+
+def test_closures_match_a_search_without_each_airport(spark, base):
+    adj, flights = defaultdict(set), defaultdict(int)
+    for o, d, _, _ in _flights(base):
+        for a, b in {(o, d), (d, o)}:
+            adj[a] |= {b} - {a}
+            flights[a] += 1
+    want = {a: (_cut_off(adj, a), flights[a]) for a in list(adj)}
+    got = network.airport_closure_impact(spark, base).collect()
+    assert {r.code: (r.n_cut_off, r.nb_flights) for r in got} == want and len(got) == len(want)
+    assert any(n for n, _ in want.values())
+
+
+def test_removal_impact_of_random_graphs(spark):
+    rng = np.random.default_rng(4)
+    adj, edges = defaultdict(set), []
+    for part in range(60):
+        size = int(rng.integers(1, 12))
+        for a, b in rng.integers(0, size, (int(rng.integers(1, 2 * size + 1)), 2)):
+            a, b = f"{part}-{a}", f"{part}-{b}"
+            edges.append((a, b))
+            adj[a] |= {b} - {a}
+            adj[b] |= {a} - {b}
+    links = spark.createDataFrame(edges, "src string, dst string")
+    nodes = spark.createDataFrame([(a,) for a in adj], "node string")
+    got = {r.node: r.cut_off for r in graph.removal_impact(nodes, links).collect()}
+    assert got == {a: _cut_off(adj, a) for a in adj}
+    assert graph.removal_impact(nodes.limit(0), links.limit(0)).count() == 0
+
+
 def test_components_match_union_find(spark, base):
     parent = {}
 
