@@ -63,12 +63,12 @@ def stream_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- running aggregates
 
 def _running_aggregate(stream: DataFrame, keys: list, aggs: list, out: str, checkpoint: str) -> None:
-    """Keep an aggregate up to date; each batch writes the keys it changed."""
+    """Keep an aggregate up to date; ``runner.read_state`` reads it."""
     agg = stream.groupBy(*keys).agg(*aggs)
+    names = agg.columns[:len(keys)]
     # The keys are few (hours, carriers), so the state needs one partition per core at most.
     parts = stream.sparkSession.sparkContext.defaultParallelism
-    runner.each_batch(agg, lambda df, batch_id: runner.write_batch(df, out, batch_id), checkpoint,
-                      output_mode="update", state_partitions=parts)
+    runner.each_batch(agg, runner.state_writer(names, out), checkpoint, output_mode="update", state_partitions=parts)
 
 
 def update_delay_by_hour(spark: SparkSession, data_dir: str, out: str, checkpoint: str) -> None:
@@ -81,8 +81,7 @@ def update_delay_by_hour(spark: SparkSession, data_dir: str, out: str, checkpoin
 
 def current_delay_by_hour(spark: SparkSession, out: str) -> DataFrame:
     """The average delay per hour as of the last finished micro-batch."""
-    batches = runner.read_batches(spark, out, _schema("hour double, delay_sum bigint, n bigint"))
-    latest = runner.latest_per_key(batches, ["hour"])
+    latest = runner.read_state(spark, out, _schema("hour double, delay_sum bigint, n bigint"))
     return latest.select("hour", (F.col("delay_sum") / F.col("n")).alias("avg_delay")).orderBy("hour")
 
 
@@ -103,9 +102,7 @@ def update_cancellation_rate(spark: SparkSession, data_dir: str, out: str, check
 
 def current_cancellation_rate(spark: SparkSession, out: str) -> DataFrame:
     """Per-carrier flights, cancellations and cancelled share as of the last micro-batch."""
-    batches = runner.read_batches(spark, out,
-                                  _schema("UniqueCarrier string, nb_flights bigint, nb_cancelled bigint"))
-    latest = runner.latest_per_key(batches, ["UniqueCarrier"])
+    latest = runner.read_state(spark, out, _schema("UniqueCarrier string, nb_flights bigint, nb_cancelled bigint"))
     return latest.select("UniqueCarrier", "nb_flights", "nb_cancelled",
                          percent(F.col("nb_cancelled"), F.col("nb_flights")).alias("avg_cancel"))
 
@@ -134,10 +131,7 @@ def update_requests_per_hour(spark: SparkSession, data_dir: str, out: str, check
 def current_requests_per_hour(spark: SparkSession, out: str) -> DataFrame:
     """Requests per service and hour as of the last finished micro-batch."""
     schema = _schema("service string, w struct<start:timestamp,end:timestamp>, n_rows bigint")
-    batches = runner.read_batches(spark, out, schema)
-    latest = runner.latest_per_key(batches.select("service", F.col("w.start").alias("hour"),
-                                                  "n_rows", "batch_id"), ["service", "hour"])
-    return latest.select("service", "hour", "n_rows")
+    return runner.read_state(spark, out, schema).select("service", F.col("w.start").alias("hour"), "n_rows")
 
 
 def stream_requests_per_hour(spark: SparkSession, data_dir: str, lateness: str = "6 hours") -> DataFrame:

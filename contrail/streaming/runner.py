@@ -2,9 +2,8 @@
 
 Outputs are exactly-once across restarts: each micro-batch goes into its own
 ``batch_id=<n>`` folder with overwrite, so one that is run again after a failure
-replaces its own folder instead of adding rows twice.  Aggregates in update
-mode write their changed keys there; the current answer is the latest row
-per key.
+replaces its own folder instead of adding rows twice.  Running aggregates keep
+the rows of all keys in the newest folder, which alone is the current answer.
 """
 
 from __future__ import annotations
@@ -80,21 +79,50 @@ def table_writer(spark: SparkSession) -> Callable[[DataFrame, str, int], None]:
     return write
 
 
-def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
-    """All rows written by ``write_batch``, with their ``batch_id``.
-
-    Before the first batch there is no folder and the result is empty; a folder
-    that exists but cannot be read is an error.
-    """
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+def _newest_state(spark: SparkSession, out: str, before: float) -> str | None:
+    """The complete folder under ``out`` of the last micro-batch earlier than ``before``."""
     path = spark._jvm.org.apache.hadoop.fs.Path(out)
-    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(out)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return None
+    folders = {int(name.removeprefix("batch_id=")): name for status in files.listStatus(path)
+               if (name := status.getPath().getName()).startswith("batch_id=")}
+    for batch_id in sorted(folders, reverse=True):
+        folder = f"{out}/{folders[batch_id]}"
+        if batch_id < before and files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")):
+            return folder
+    return None
+
+
+def state_writer(keys: list[str], out: str) -> Callable[[DataFrame, int], None]:
+    """A batch handler for update-mode aggregates: keeps the rows of all ``keys`` in one folder.
+
+    Each micro-batch writes the newest earlier state with its own changed keys put in, so reading the
+    current answer costs the same after any number of batches.  One that runs again starts from the same
+    earlier state.  Of the folders that this writer wrote, the last two stay, the older one for readers.
+    """
+    written: list[str] = []
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        newest = _newest_state(spark, out, batch_id)
+        rows = changed.withColumn("is_new", F.lit(1))
+        if newest:
+            rows = rows.unionByName(spark.read.schema(changed.schema).parquet(newest).withColumn("is_new", F.lit(0)))
+        values = [c for c in changed.columns if c not in keys]
+        latest = F.max_by(F.struct(*values), "is_new").alias("latest")
+        write_batch(rows.groupBy(*keys).agg(latest).select(*keys, "latest.*"), out, batch_id)
+        folder = f"{out}/batch_id={batch_id}"
+        if folder not in written:
+            written.append(folder)
+        while len(written) > 2:
+            old = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+
+    return write
 
 
-def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
-    """For update-mode outputs: each key's row from the last batch that changed it."""
-    values = [c for c in batches.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("latest")
-    return batches.groupBy(*keys).agg(latest).select(*keys, "latest.*")
+def read_state(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """The rows that ``state_writer`` keeps, as of the last finished micro-batch; none before the first."""
+    newest = _newest_state(spark, out, float("inf"))
+    return spark.read.schema(schema).parquet(newest) if newest else spark.createDataFrame([], schema)

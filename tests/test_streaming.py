@@ -3,6 +3,7 @@ import tempfile
 import uuid
 
 import pytest
+from pyspark.sql import types as T
 
 from contrail.plans import ingest, lookups, reports
 from contrail.sinks.tables import ensure_database
@@ -93,6 +94,25 @@ def test_restart_counts_each_flight_once(spark, small_dir):
     assert_same_rows(jobs.current_delay_by_hour(spark, out), reports.delay_by_hour(spark, small_dir).collect())
 
 
+def test_running_counts_stay_in_one_folder(spark):
+    """Many batches, an unfinished write and a batch that runs again leave one complete state."""
+    out = os.path.join(tempfile.mkdtemp(prefix="stream-fold-"), "out")
+    schema = T.StructType.fromDDL("k string, n bigint")
+    assert runner.read_state(spark, out, schema).collect() == []
+    batch = lambda *rows: spark.createDataFrame(rows, schema)
+    write = runner.state_writer(["k"], out)
+    for i in range(5):
+        write(batch(("a", i), (None, 10 + i), (f"only-{i}", i)), i)
+    want = {"a": 4, None: 14} | {f"only-{i}": i for i in range(5)}
+    assert dict(map(tuple, runner.read_state(spark, out, schema).collect())) == want
+    assert sorted(os.listdir(out)) == ["batch_id=3", "batch_id=4"]
+    # A new process runs the last batch again with other rows; then a later write stops half-way.
+    runner.state_writer(["k"], out)(batch(("a", 7)), 4)
+    os.makedirs(f"{out}/batch_id=5")
+    want = {"a": 7, None: 13} | {f"only-{i}": i for i in range(4)}
+    assert dict(map(tuple, runner.read_state(spark, out, schema).collect())) == want
+
+
 def test_ingest_restart_loads_each_line_once(spark, small_dir):
     work = tempfile.mkdtemp(prefix="stream-ingest-restart-")
     landing = os.path.join(work, "landing")
