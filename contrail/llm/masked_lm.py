@@ -44,9 +44,13 @@ ONES = np.ones(GROUPS, np.float32)
 
 
 def _subtract_rows(table: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
-    """``np.subtract.at(table, rows, changes)`` cell by cell, which numpy does several times faster."""
-    width = table.shape[1]
-    np.subtract.at(table.reshape(-1), (rows[:, None] * width + np.arange(width)).ravel(), changes.ravel())
+    """``np.subtract.at(table, rows, changes)`` for an even number of float columns.
+
+    numpy is several times faster at single cells than at rows, and takes two floats at once as a complex number.
+    """
+    width = table.shape[1] // 2
+    cells = (rows[:, None] * width + np.arange(width)).ravel()
+    np.subtract.at(table.view(np.complex64).reshape(-1), cells, changes.reshape(-1).view(np.complex64))
 
 
 @dataclass
