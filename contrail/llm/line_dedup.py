@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.scratch import ScratchTables
-from contrail.llm.sql_text import unused_name
 
 BLANK = b" \t\n\v\f\r"
 MIN_CHARS = 10
@@ -71,7 +70,7 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if key != line:
                 line, first = key, doc_id
             later.append(doc_id != first)
-        yield batch.select(["copy", "n_lines", "lines"]).filter(pa.array(later, pa.bool_()))
+        yield batch.select(["doc_id", "copy", "n_lines", "lines"]).filter(pa.array(later, pa.bool_()))
 
 
 def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,17 +80,19 @@ def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept = np.ones(size, bool)
             kept[lines.values.flatten().to_numpy()] = False
             bitmaps.append(zlib.compress(np.packbits(kept).tobytes()))
-        yield pa.RecordBatch.from_arrays([batch.column("copy"), pa.array(bitmaps, pa.binary())], ["copy", "kept"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("copy"), pa.array(bitmaps, pa.binary())], ["doc_id", "copy", "kept"])
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
-    last = F.lit(2**63 - 1)
-    return documents.select(F.coalesce(F.col("doc_id").cast("long"), last).alias("doc_id"), "text",
-                            F.xxhash64("doc_id", "text").alias("copy"))
+    """``id``, ``text``, and what tells documents and their texts apart: ``doc_id``, the last one for rows without, and ``copy``."""
+    own = F.col("doc_id").cast("long")
+    return documents.select(own.alias("id"), "text", F.coalesce(own, F.lit(2**63 - 1)).alias("doc_id"),
+                            F.xxhash64("text").alias("copy"))
 
 
 def kept_line_bitmaps(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``copy`` (hash of id and text) and ``kept`` for every document that loses lines.
+    """``doc_id``, ``copy`` (hash of the text) and ``kept`` for every document that loses lines.
 
     ``kept`` is a zlib-compressed bitmap with a bit per line, most significant
     bit first, 1 where the line stays.  Lines with equal keys in two or more
@@ -100,10 +101,10 @@ def kept_line_bitmaps(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataF
     rows = ScratchTables(documents.sparkSession).table(_line_rows(_keyed(documents), min_chars), "line-hashes")
     open_rows = (rows.where("not settled").select("hash", "doc_id", "copy", "n_lines", "lines")
                  .repartitionByRange("hash").sortWithinPartitions("hash", "doc_id", "copy"))
-    dropped = open_rows.mapInArrow(_later, "copy long, n_lines int, lines array<int>").union(
-        rows.where("settled").select("copy", "n_lines", "lines"))
-    return (dropped.groupBy("copy").agg(F.max("n_lines").alias("n_lines"), F.collect_list("lines").alias("lines"))
-            .mapInArrow(_bitmaps, "copy long, kept binary"))
+    dropped = open_rows.mapInArrow(_later, "doc_id long, copy long, n_lines int, lines array<int>").union(
+        rows.where("settled").select("doc_id", "copy", "n_lines", "lines"))
+    return (dropped.groupBy("doc_id", "copy").agg(F.max("n_lines").alias("n_lines"), F.collect_list("lines").alias("lines"))
+            .mapInArrow(_bitmaps, "doc_id long, copy long, kept binary"))
 
 
 def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -127,8 +128,6 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> Dat
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(drops, pa.int64()), pa.array(texts, pa.string())],
                 ["doc_id", "n_lines", "n_dropped", "text"])
 
-    name = unused_name(documents, "copy")
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias(name))
-    return (rows.join(kept_line_bitmaps(documents, min_chars).withColumnRenamed("copy", name), name, "left")
-            .select("doc_id", "text", "kept")
+    return (_keyed(documents).join(kept_line_bitmaps(documents, min_chars), ["doc_id", "copy"], "left")
+            .select(F.col("id").alias("doc_id"), "text", "kept")
             .mapInArrow(cut, "doc_id long, n_lines long, n_dropped long, text string"))

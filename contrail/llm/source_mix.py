@@ -148,11 +148,12 @@ def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2)
     Each document comes as often as the words taken of it fill it, rounded; the
     rounding concerns one document per source, where the source's target ends.
     """
-    key = unused_name(documents, "copy")
-    times = (mix_sources(documents, weights, share, most).documents.where("taken > 0")
-             .groupBy(F.col("copy").alias(key)).agg(F.sum(F.round(F.col("taken") / F.col("size"))).cast("int").alias("times")))
-    times = times.select(key, F.expr("sequence(1, times)").alias(unused_name(documents, "times"))).where(
-        F.size(unused_name(documents, "times")) > 0)
-    return (documents.withColumn(key, F.xxhash64("doc_id", "text")).dropDuplicates([key]).join(times, key)
-            .withColumn(unused_name(documents, "times"), F.explode(unused_name(documents, "times")))
+    copy, mixed_copy, mixed_id, times = (unused_name(documents, name) for name in ("copy", "mixed_copy", "mixed_id", "times"))
+    mixed = (mix_sources(documents, weights, share, most).documents.where("taken > 0")
+             .groupBy(F.col("copy").alias(mixed_copy), F.col("doc_id").alias(mixed_id))
+             .agg(F.sum(F.round(F.col("taken") / F.col("size"))).cast("int").alias(times)).where(F.col(times) > 0))
+    # In a very large corpus, two documents may share the hash alone.
+    same = (F.col(copy) == F.col(mixed_copy)) & F.col("doc_id").eqNullSafe(F.col(mixed_id))
+    return (documents.withColumn(copy, F.xxhash64("doc_id", "text")).dropDuplicates([copy, "doc_id"]).join(mixed, same)
+            .withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times))))
             .select(*documents.columns))

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.llm import (
     components, decontamination, license_scan, line_dedup, masked_lm, near_duplicates, quality_classifier,
@@ -320,6 +321,18 @@ def test_every_word_is_scored_by_its_own_frequency(spark):
     assert got == pytest.approx([0, *log, log[2] + 2 * log[1]], abs=0.05)
 
 
+def test_documents_that_share_a_hash_stay_apart(spark, monkeypatch):
+    rows = [(i, f"a line that all texts share\nbut line {i} is its own" + "\nmore" * i, f"s{i % 2}") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    lines, mixed = line_dedup.drop_repeated_lines(docs), source_mix.mixed_documents(docs, share=2.0)
+    want = [(i, 2 + i, int(i > 0), text if i == 0 else text.split("\n", 1)[1]) for i, text, _ in rows]
+    assert _sorted(lines.collect()) == _sorted(want)
+    assert _sorted(mixed.collect()) == _sorted(rows * 2)
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(1).cast("long"))
+    assert _sorted(line_dedup.drop_repeated_lines(docs).collect()) == _sorted(want)
+    assert _sorted(source_mix.mixed_documents(docs, share=2.0).collect()) == _sorted(rows * 2)
+
+
 def test_hashes_of_equal_lines_are_equal():
     assert line_dedup.line_key(b"  A Shared Line\t") == b"a shared line"
     assert line_dedup.line_key("éééééééé".encode()) is None
