@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators.graph import materialise
 from contrail.plans import ingest
-from contrail.session import work_root
+from contrail.session import fresh_folder, work_root
 from contrail.sinks.tables import ensure_database, list_tables, save_table, write_files
 from contrail.sources import stored
 from contrail.sources.stored import AIRPORT_NAMES, ONTIME_NAMES
@@ -34,18 +34,15 @@ def record_key(columns: list[str]) -> Column:
 
 
 def _same_record(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-    """Join condition for whole records: equal hash, month and year, then every column.
+    """Join condition for whole records: equal hash, then every column, nulls equal.
 
-    Only the hash, year and month become join keys (null-safe); the
-    column-by-column check runs on the few pairs that share a hash, which
-    keeps the join narrow and rules out hash collisions.
+    Only the hash is a join key; the column-by-column check runs on the few pairs that
+    share a hash, which keeps the join narrow and rules out hash collisions.
     """
-    keys = (left["__key"] == right["__key"]) & left["Year"].eqNullSafe(right["Year"]) \
-        & left["Month"].eqNullSafe(right["Month"])
-    rest = F.lit(True)
+    same = left["__key"] == right["__key"]
     for c in columns:
-        rest = rest & F.coalesce(left[c] == right[c], left[c].isNull() & right[c].isNull())
-    return keys & rest
+        same &= F.coalesce(left[c] == right[c], left[c].isNull() & right[c].isNull())
+    return same
 
 
 # --------------------------------------------------------------------------- upserts
@@ -149,6 +146,36 @@ def _by_month(records: DataFrame) -> DataFrame:
     return records.hint("rebalance", "Year", "Month")
 
 
+def _keyed(records: DataFrame) -> DataFrame:
+    """The columns of ``records`` that identify them, with their hash as ``__key``."""
+    return records.select(*ONTIME_NAMES, record_key(ONTIME_NAMES).alias("__key"))
+
+
+def distinct_by_month(flights: DataFrame) -> DataFrame:
+    """The distinct records of ``flights``, those of a month in few tasks.
+
+    Equal records fall into the same range of month and hash, so one shuffle serves both.
+    """
+    return _keyed(flights).repartitionByRange("Year", "Month", "__key").distinct().select(*ONTIME_NAMES)
+
+
+def not_stored(records: DataFrame, stored_records: DataFrame) -> DataFrame:
+    """The distinct ``records`` that are not among ``stored_records``, all columns compared, nulls equal.
+
+    Of the stored records, which may be far more, only hashes are shuffled at first.  Those
+    whose hash a new record has are then read whole and compared.
+    """
+    spark, new, known = records.sparkSession, _keyed(records), _keyed(stored_records)
+    folder = fresh_folder(spark, "shared-keys")
+    # The hint keeps the hashes out of a broadcast: they take far more room than their share of the files.
+    new.select("__key").join(known.select("__key").hint("merge"), "__key", "left_semi").distinct().write.parquet(folder)
+    # As files the hashes have a known size, by which Spark decides whether to broadcast them.
+    alike = known.join(spark.read.schema("__key long").parquet(folder), "__key", "left_semi")
+    # One shuffle by hash serves both the distinct and the join.
+    new = new.repartition("__key").distinct()
+    return new.join(alike, _same_record(new, alike, ONTIME_NAMES), "left_anti").select(*ONTIME_NAMES)
+
+
 def apply_flight_delivery(spark: SparkSession, lines: DataFrame, database: str) -> None:
     """Add the records of not-yet-applied delivery files to ``database.flights``.
 
@@ -172,16 +199,14 @@ def apply_flight_delivery(spark: SparkSession, lines: DataFrame, database: str)
     files = materialise(files)
     if files.isEmpty():
         return
-    delivery = delivery.join(files.select("path"), "path", "left_semi")
+    # One row per file; the lines stay where they are.
+    delivery = delivery.join(F.broadcast(files.select("path")), "path", "left_semi")
     classified = ingest.classified_flight_lines(delivery).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        records = ingest.valid_rows(classified).select(*ONTIME_NAMES).distinct()
-        records = records.select("*", record_key(ONTIME_NAMES).alias("__key"))
+        records = ingest.valid_rows(classified)
         table = spark.table(flights)
-        existing = table.where(_months_of(records)).select(
-            *ONTIME_NAMES, record_key(ONTIME_NAMES).alias("__key"))
-        added = records.join(existing, _same_record(records, existing, ONTIME_NAMES), "left_anti")
-        labelled = added.select(*ONTIME_NAMES, F.lit("landing").alias("record_origin"))
+        added = not_stored(records, table.where(_months_of(records)))
+        labelled = added.withColumn("record_origin", F.lit("landing"))
         # insertInto matches by position; partition columns come last in the table.
         _by_month(labelled).select(*table.columns).write.mode("append").insertInto(flights)
         refused = ingest.refused_lines(classified)
@@ -197,10 +222,8 @@ def apply_flight_delivery(spark: SparkSession, lines: DataFrame, database: str)
 
 def start_flights_table(spark: SparkSession, flights: DataFrame, database: str) -> None:
     """Create ``database.flights`` from the distinct stored records, partitioned by month."""
-    base = flights.select(*ONTIME_NAMES).distinct().select(
-        *ONTIME_NAMES, F.lit("ontime").alias("record_origin"))
-    _by_month(base).write.format("parquet").partitionBy("Year", "Month").mode("overwrite") \
-        .saveAsTable(f"{database}.flights")
+    distinct_by_month(flights).withColumn("record_origin", F.lit("ontime")) \
+        .write.format("parquet").partitionBy("Year", "Month").mode("overwrite").saveAsTable(f"{database}.flights")
 
 
 def incremental_flight_load(spark: SparkSession, data_dir: str) -> DataFrame:

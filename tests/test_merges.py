@@ -2,11 +2,13 @@ import glob
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.plans import ingest, merges
 from contrail.session import work_root
 from contrail.sinks.tables import ensure_database, save_table
 from contrail.sources import stored
+from contrail.sources.stored import ONTIME_COLUMNS
 from tests.compare import assert_same_rows
 from tests.conftest import duck_over
 
@@ -77,6 +79,31 @@ def test_delivery_applies_once(spark, small_dir):
         merges.apply_flight_delivery(spark, swapped, db)
 
 
+def _flights(spark, *rows):
+    """Made-up flight records from (Year, Month, FlightNum, TailNum); other columns are null."""
+    few = spark.createDataFrame(list(rows), "Year int, Month int, FlightNum int, TailNum string")
+    return few.select(*[few[n] if n in few.columns else F.lit(None).cast(t).alias(n) for n, t in ONTIME_COLUMNS])
+
+
+def test_stored_flights_are_shuffled_once(spark):
+    rows = [(2020, 1, 7, None), (2020, 1, 7, None), (2020, 1, 7, ""), (None, 2, 7, "N1"), (None, 2, 7, "N1")]
+    distinct = merges.distinct_by_month(_flights(spark, *rows))
+    got = sorted(map(repr, ((r.Year, r.Month, r.FlightNum, r.TailNum) for r in distinct.collect())))
+    assert got == sorted(map(repr, set(rows)))
+    plan = distinct._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange") == 1
+
+
+def test_only_new_records_are_found(spark, monkeypatch):
+    stored_rows = _flights(spark, (2020, 1, 7, None), (2020, 1, 8, "N1"), (None, 1, 9, "N1"))
+    new = _flights(spark, (2020, 1, 7, None), (2020, 1, 7, ""), (2020, 1, 7, ""), (None, 1, 9, "N1"), (2020, 1, 8, None))
+    expected = [(7, ""), (8, None)]
+    assert sorted((r.FlightNum, r.TailNum) for r in merges.not_stored(new, stored_rows).collect()) == expected
+    # Records whose hashes are all equal still differ by their columns.
+    monkeypatch.setattr(merges, "record_key", lambda columns: F.lit(1).cast("long"))
+    assert sorted((r.FlightNum, r.TailNum) for r in merges.not_stored(new, stored_rows).collect()) == expected
+
+
 def test_parquet_copy_is_replaced(spark, small_dir):
     for _ in range(2):
         merges.airports_parquet_copy(spark, small_dir)
