@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ KINDS = np.full(256, 3, np.uint8)
 KINDS[[9, 10, 11, 12, 13, 32]] = 0
 KINDS[97:123] = 1
 KINDS[[i for i in range(33, 127) if not chr(i).isalnum() and chr(i) != "'"]] = 2
-#: Distinct pieces of text that one task remembers before it starts afresh.
+#: Distinct pieces of text that a process remembers before it starts afresh.
 REMEMBERED = 1_000_000
 
 
@@ -103,7 +105,7 @@ class WordwiseEncoder:
         self.known.update(zip(hashes, range(len(self.begin), len(self.begin) + len(hashes))))
         self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(length, dtype=np.int32) - length])
         self.length = np.concatenate([self.length, length])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in encoded for i in ids), np.int32, int(length.sum()))])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.int32, int(length.sum()))])
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of every text in turn; a null text has none."""
@@ -140,9 +142,15 @@ class WordwiseEncoder:
                 yield ids[a:b]
 
 
+@lru_cache(maxsize=1)
+def _process_encoder(tokenizer_json: str) -> WordwiseEncoder:
+    """The encoder of this Python process; later tasks in it know the pieces of earlier ones."""
+    return WordwiseEncoder(tokenizer_json)
+
+
 def _encoded(documents: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordwiseEncoder(tokenizer_json)
+        encoder = _process_encoder(tokenizer_json)
         for batch in batches:
             sizes, stored = [], []
             for ids in encoder.encode(batch.column("text")):

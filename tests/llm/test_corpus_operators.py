@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -175,6 +176,15 @@ def test_token_files_round_trip(spark, docs, rows, empty):
     assert token_files.read_token_files(spark, folder).count() == 0
 
 
+def test_pieces_are_learned_once_per_process(monkeypatch):
+    definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    texts = pa.array(["Some words, 12 of them", None, "some words"])
+    first = [ids.tolist() for ids in token_files._process_encoder(definition).encode(texts)]
+    again = token_files._process_encoder(definition)
+    monkeypatch.setattr(again, "_learn", lambda *_: pytest.fail("learned again"))
+    assert [ids.tolist() for ids in again.encode(texts)] == first
+
+
 def test_packed_ranks_of_every_length():
     ranks = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
     for count in range(len(ranks) + 1):
