@@ -33,18 +33,6 @@ def record_key(columns: list[str]) -> Column:
     return F.xxhash64(*parts)
 
 
-def _same_record(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-    """Join condition for whole records: equal hash, then every column, nulls equal.
-
-    Only the hash is a join key; the column-by-column check runs on the few pairs that
-    share a hash, which keeps the join narrow and rules out hash collisions.
-    """
-    same = left["__key"] == right["__key"]
-    for c in columns:
-        same &= F.coalesce(left[c] == right[c], left[c].isNull() & right[c].isNull())
-    return same
-
-
 # --------------------------------------------------------------------------- upserts
 
 def upsert_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
@@ -138,12 +126,12 @@ def _months_of(records: DataFrame) -> Column:
 
 
 def _by_month(records: DataFrame) -> DataFrame:
-    """Bring the records of a month together, in as many tasks as their measured size asks for.
+    """Bring the records of a month together in few tasks, and equal records into the same one.
 
-    Adaptive execution cuts a large month into tasks of about
-    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` and joins small months.
+    Flight and aircraft numbers cut a large month into several tasks.  They are columns of the
+    records, so nothing else is shuffled.
     """
-    return records.hint("rebalance", "Year", "Month")
+    return records.repartitionByRange("Year", "Month", "FlightNum", "TailNum")
 
 
 def _keyed(records: DataFrame) -> DataFrame:
@@ -151,29 +139,36 @@ def _keyed(records: DataFrame) -> DataFrame:
     return records.select(*ONTIME_NAMES, record_key(ONTIME_NAMES).alias("__key"))
 
 
-def distinct_by_month(flights: DataFrame) -> DataFrame:
-    """The distinct records of ``flights``, those of a month in few tasks.
+def _as_files(records: DataFrame, label: str) -> DataFrame:
+    """Write ``records`` to a new folder and read them from there.
 
-    Equal records fall into the same range of month and hash, so one shuffle serves both.
+    They are computed once, and Spark knows their size, by which it decides whether to broadcast them.
     """
-    return _keyed(flights).repartitionByRange("Year", "Month", "__key").distinct().select(*ONTIME_NAMES)
+    folder = fresh_folder(records.sparkSession, label)
+    records.write.parquet(folder)
+    return records.sparkSession.read.schema(records.schema).parquet(folder)
+
+
+def distinct_by_month(flights: DataFrame) -> DataFrame:
+    """The distinct records of ``flights``, those of a month in few tasks, after one shuffle."""
+    return _by_month(flights.select(*ONTIME_NAMES)).distinct()
 
 
 def not_stored(records: DataFrame, stored_records: DataFrame) -> DataFrame:
     """The distinct ``records`` that are not among ``stored_records``, all columns compared, nulls equal.
 
     Of the stored records, which may be far more, only hashes are shuffled at first.  Those
-    whose hash a new record has are then read whole and compared.
+    whose hash a new record has are then read whole and grouped with the new ones, which are
+    shuffled once; a group without a stored record is new.  The records of a month are in few tasks.
     """
-    spark, new, known = records.sparkSession, _keyed(records), _keyed(stored_records)
-    folder = fresh_folder(spark, "shared-keys")
+    new, known = _keyed(records), _keyed(stored_records)
     # The hint keeps the hashes out of a broadcast: they take far more room than their share of the files.
-    new.select("__key").join(known.select("__key").hint("merge"), "__key", "left_semi").distinct().write.parquet(folder)
-    # As files the hashes have a known size, by which Spark decides whether to broadcast them.
-    alike = known.join(spark.read.schema("__key long").parquet(folder), "__key", "left_semi")
-    # One shuffle by hash serves both the distinct and the join.
-    new = new.repartition("__key").distinct()
-    return new.join(alike, _same_record(new, alike, ONTIME_NAMES), "left_anti").select(*ONTIME_NAMES)
+    shared = _as_files(new.select("__key").join(known.select("__key").hint("merge"), "__key", "left_semi").distinct(), "shared-keys")
+    alike = _as_files(known.join(shared, "__key", "left_semi").select(*ONTIME_NAMES), "alike-records")
+    both = (records.select(*ONTIME_NAMES, F.lit(False).alias("__stored"))
+            .unionByName(alike.withColumn("__stored", F.lit(True))))
+    return (_by_month(both).groupBy(*ONTIME_NAMES).agg(F.bool_or("__stored").alias("__stored"))
+            .where(~F.col("__stored")).select(*ONTIME_NAMES))
 
 
 def apply_flight_delivery(spark: SparkSession, lines: DataFrame, database: str) -> None:
@@ -208,7 +203,7 @@ def apply_flight_delivery(spark: SparkSession, lines: DataFrame, database: str)
         added = not_stored(records, table.where(_months_of(records)))
         labelled = added.withColumn("record_origin", F.lit("landing"))
         # insertInto matches by position; partition columns come last in the table.
-        _by_month(labelled).select(*table.columns).write.mode("append").insertInto(flights)
+        labelled.select(*table.columns).write.mode("append").insertInto(flights)
         refused = ingest.refused_lines(classified)
         if spark.catalog.tableExists(quarantine):
             refused = refused.join(spark.table(quarantine).select("path", "line_no"), ["path", "line_no"],

@@ -104,6 +104,15 @@ def test_only_new_records_are_found(spark, monkeypatch):
     assert sorted((r.FlightNum, r.TailNum) for r in merges.not_stored(new, stored_rows).collect()) == expected
 
 
+def test_new_records_are_shuffled_once(spark):
+    stored_rows = _flights(spark, (2020, 1, 7, None), (None, 1, 9, "N1"))
+    new = _flights(spark, (2020, 1, 7, None), (2020, 1, 8, "N1"), (2020, 1, 8, "N1"), (None, 1, 9, "N1"), (None, 1, 9, None))
+    added = merges.not_stored(new, stored_rows)
+    assert sorted((r.FlightNum, r.TailNum) for r in added.collect()) == [(8, "N1"), (9, None)]
+    plan = added._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange") == 1 and "rangepartitioning(Year" in plan
+
+
 def test_parquet_copy_is_replaced(spark, small_dir):
     for _ in range(2):
         merges.airports_parquet_copy(spark, small_dir)
