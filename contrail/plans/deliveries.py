conform_flight_layouts: put a line's header in lower case once

Symptom: Loading flight files of other layouts took 6,356 CPU seconds per GB of input (609,495 lines, 0.02 GB).
Evidence: The stage that matches fields to columns took 124 of about 145 task seconds. Its plan put all header names in lower case again for each of the 29 wanted columns of every line.
Fix: The lower-case names are a column of their own, which the matching reads.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1791 -> 994 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 131 -> 57 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9225 -> 5430 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 5.01 GB, longest task 335 -> 164 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1752 -> 1063 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 126 -> 64 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -191,7 +191,9 @@ def conform_layouts(files: DataFrame, schema: T.StructType, null_token: str | No
     if unclear:
         raise ValueError(f"column names repeat in {unclear[0]['path']}: {','.join(unclear[0]['header'])}")
     wanted = F.array(*[F.lit(name.lower()) for name in schema.names])
-    ordered = F.transform(wanted, lambda name: F.get("fields", F.array_position(names, name).cast("int") - 1))
+    # A column of its own, so that a line's header is put in lower case once and not for every wanted name.
+    named = files.select("path", "line_no", "fields", names.alias("names"))
+    ordered = F.transform(wanted, lambda name: F.get("fields", F.array_position("names", name).cast("int") - 1))
     columns = []
     for i, field in enumerate(schema.fields):
         text = F.get("ordered", F.lit(i))
@@ -202,7 +204,7 @@ def conform_layouts(files: DataFrame, schema: T.StructType, null_token: str | No
             value = F.when(value.isNotNull() & number.isNull(), unfit.cast("int")).otherwise(number)
         columns.append(value.alias(field.name))
     # Exploding one array keeps the reordering from being repeated for every column.
-    return (files.select("path", "line_no", F.explode(F.array(ordered)).alias("ordered"))
+    return (named.select("path", "line_no", F.explode(F.array(ordered)).alias("ordered"))
             .select(*columns, F.col("path").alias("source_path"), F.col("line_no").alias("source_line")))
 
 

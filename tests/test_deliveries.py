@@ -63,3 +63,16 @@ def test_layouts_conform_by_name(spark):
     repeated = spark.createDataFrame([("d", 2, ["Month", "MONTH"], ["7", "8"])], layout)
     with pytest.raises(ValueError, match="repeat in d"):
         deliveries.conform_layouts(repeated, schema)
+
+
+def test_headers_are_put_in_lower_case_once_a_line(spark):
+    # Made-up lines: a repeated one, one with too few fields, one with null fields and one without a header.
+    schema = T.StructType.fromDDL("Month int, TailNum string")
+    head = ["TAILNUM", None, "month"]
+    rows = [("a", 2, head, ["N1", "x", "7"]), ("a", 2, head, ["N1", "x", "7"]), ("a", 3, head, ["N1"]), ("a", 4, head, [None, "x", None]), ("b", 2, None, ["N1"])]
+    files = spark.createDataFrame(rows, "path string, line_no long, header array<string>, fields array<string>")
+    conformed = deliveries.conform_layouts(files, schema)
+    got = sorted(map(tuple, conformed.collect()), key=repr)
+    assert got == sorted([(7, "N1", "a", 2), (7, "N1", "a", 2), (None, "N1", "a", 3), (None, None, "a", 4), (None, None, "b", 2)], key=repr)
+    plan = conformed._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_position(names#" in plan and plan.count("lower(") == 1
