delivery_drift_report: sum up each set of flights in one reading

Symptom: Comparing a delivery with 3.0 million loaded flights read 6,457,988 rows and took 757 CPU seconds per GB of input (0.08 GB).
Evidence: All flights were cached for four queries on each side. These started at the same time on different executors, which read and parsed the same rows again to fill their own caches.
Fix: One query per side counts and sums the flights by carrier and scheduled hour. All measures follow from these few sums, and only they are cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 963 -> 405 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.95 -> 1.03 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 3213 -> 1452 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 82.13 -> 6.43 GB, longest task 56 -> 42 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 903 -> 528 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.75 -> 1.02 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,36 +20,49 @@ from contrail.sources.views import cached_view
 
 # --------------------------------------------------------------------------- drift
 
-_NULL_COUNTS = ", ".join(f"'{c}', count(*) - count({c})" for c in ONTIME_NAMES)
+_MISSING = ", ".join(f"count(*) - count({c}) AS missing_{c}" for c in ONTIME_NAMES)
+_MISSING_TOTALS = ", ".join(f"'{c}', sum(missing_{c})" for c in ONTIME_NAMES)
 
 
-def _measures_sql(view: str) -> str:
-    """Size, missing values, cancellations and delays of the flights in ``view``, one row per figure."""
+def _groups_sql(flights: str) -> str:
+    """Counts and sums of the view ``flights`` by carrier and scheduled hour, from which every measure follows."""
     return f"""
-SELECT 'rows' AS measure, 'all' AS item, CAST(count(*) AS DOUBLE) AS figure FROM {view}
+SELECT UniqueCarrier, round(CRSDepTime / 100, 0) AS hour, count(*) AS n, {_MISSING}, sum(Cancelled) AS cancelled,
+       sum(DepDelay) FILTER (WHERE Cancelled = 0) AS delay, count(DepDelay) FILTER (WHERE Cancelled = 0) AS delays
+FROM {flights} GROUP BY UniqueCarrier, round(CRSDepTime / 100, 0)
+"""
+
+
+def _measures_sql(groups: str) -> str:
+    """Size, missing values, cancellations and delays of the flights in ``groups``, one row per figure."""
+    return f"""
+SELECT 'rows' AS measure, 'all' AS item, CAST(coalesce(sum(n), 0) AS DOUBLE) AS figure FROM {groups}
 UNION ALL
 SELECT 'null_share', item, 100D * missing / nullif(n, 0)
-FROM (SELECT count(*) AS n, map({_NULL_COUNTS}) AS counts FROM {view}) LATERAL VIEW explode(counts) AS item, missing
+FROM (SELECT sum(n) AS n, map({_MISSING_TOTALS}) AS counts FROM {groups}) LATERAL VIEW explode(counts) AS item, missing
 UNION ALL
-SELECT 'cancelled_share', UniqueCarrier, sum(Cancelled) / count(*) * 100
-FROM {view} WHERE UniqueCarrier IS NOT NULL GROUP BY UniqueCarrier
+SELECT 'cancelled_share', UniqueCarrier, sum(cancelled) / sum(n) * 100
+FROM {groups} WHERE UniqueCarrier IS NOT NULL GROUP BY UniqueCarrier
 UNION ALL
-SELECT 'avg_delay', CAST(CAST(round(CRSDepTime / 100, 0) AS INT) AS STRING), avg(DepDelay)
-FROM {view} WHERE DepDelay IS NOT NULL AND Cancelled = 0 AND CRSDepTime IS NOT NULL GROUP BY round(CRSDepTime / 100, 0)
+SELECT 'avg_delay', CAST(CAST(hour AS INT) AS STRING), sum(delay) / sum(delays)
+FROM {groups} WHERE hour IS NOT NULL AND delays > 0 GROUP BY hour
 """
 
 
 def compare_deliveries(loaded: DataFrame, delivered: DataFrame) -> DataFrame:
     """The same figures of two sets of flights side by side: ``measure``, ``item``, ``loaded``, ``delivered``.
 
-    Both sets are cached and named for SQL while the figures are computed, so each is read once.
+    Both sets are named for SQL and read once, to sum them up by carrier and hour.  Only these
+    few sums, which every measure reads, are cached.
     """
-    spark, run = loaded.sparkSession, uuid.uuid4().hex[:8]
-    with (cached_view(spark, loaded, f"loaded_flights_{run}") as old,
-          cached_view(spark, delivered, f"delivered_flights_{run}") as new):
+    spark, run, uncached = loaded.sparkSession, uuid.uuid4().hex[:8], StorageLevel.NONE
+    with (cached_view(spark, loaded, f"loaded_flights_{run}", uncached) as old,
+          cached_view(spark, delivered, f"delivered_flights_{run}", uncached) as new,
+          cached_view(spark, spark.sql(_groups_sql(old)), f"loaded_groups_{run}") as old_groups,
+          cached_view(spark, spark.sql(_groups_sql(new)), f"delivered_groups_{run}") as new_groups):
         return materialise(spark.sql(f"""
             SELECT measure, item, a.figure AS loaded, b.figure AS delivered
-            FROM ({_measures_sql(old)}) a FULL JOIN ({_measures_sql(new)}) b USING (measure, item)"""))
+            FROM ({_measures_sql(old_groups)}) a FULL JOIN ({_measures_sql(new_groups)}) b USING (measure, item)"""))
 
 
 def delivery_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

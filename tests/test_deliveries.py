@@ -1,11 +1,13 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.plans import connections, deliveries, merges, replay
 from contrail.sinks.tables import ensure_database
 from contrail.sources import stored
+from contrail.sources.stored import ONTIME_COLUMNS
 from tests.compare import assert_same_rows
 from tests.conftest import duck_over
 
@@ -76,3 +78,24 @@ def test_headers_are_put_in_lower_case_once_a_line(spark):
     assert got == sorted([(7, "N1", "a", 2), (7, "N1", "a", 2), (None, "N1", "a", 3), (None, None, "a", 4), (None, None, "b", 2)], key=repr)
     plan = conformed._jdf.queryExecution().optimizedPlan().toString()
     assert "array_position(names#" in plan and plan.count("lower(") == 1
+
+
+def test_flights_are_compared_in_one_reading(spark, monkeypatch):
+    # Made-up flights: a repeated one, and some without carrier, scheduled time, delay or cancellation flag.
+    few = spark.createDataFrame(
+        [("AA", 949, 10, 0), ("AA", 949, 10, 0), ("AA", 1001, None, 1), ("", 1049, 4, 0), (None, 1020, 7, 0), ("AA", None, 100, 0), ("BB", 30, 9, None)],
+        "UniqueCarrier string, CRSDepTime int, DepDelay int, Cancelled int")
+    flights = few.select(*[few[n] if n in few.columns else F.lit(None).cast(t).alias(n) for n, t in ONTIME_COLUMNS])
+    cached, finish = [], deliveries.materialise
+
+    def finished(figures):
+        cached.append(flights.storageLevel.useMemory)
+        return finish(figures)
+
+    monkeypatch.setattr(deliveries, "materialise", finished)
+    got = {(r.measure, r.item): (r.loaded, r.delivered) for r in deliveries.compare_deliveries(flights, flights.limit(0)).collect()}
+    assert cached == [False]
+    nulls = {"UniqueCarrier": 1, "CRSDepTime": 1, "DepDelay": 1, "Cancelled": 1}
+    assert got == {("rows", "all"): (7.0, 0.0)} | {("null_share", n): (100 * nulls.get(n, 7) / 7, None) for n, _ in ONTIME_COLUMNS} | {
+        ("cancelled_share", "AA"): (25.0, None), ("cancelled_share", ""): (0.0, None), ("cancelled_share", "BB"): (None, None),
+        ("avg_delay", "9"): (10.0, None), ("avg_delay", "10"): (5.5, None)}
